@@ -1,0 +1,19 @@
+"""Join helpers for small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows. Reads at most limit + 1 rows, so it
+    is cheap on a materialised table; call it on tables, not on long lineages."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(dim: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``dim`` for broadcast only when its row count is proven to be at most
+    ``max_rows``; otherwise return it unchanged so Spark plans a shuffle join, whose
+    skewed partitions adaptive execution splits at run time."""
+    return F.broadcast(dim) if row_count_at_most(dim, max_rows) else dim
