@@ -23,11 +23,11 @@ def attach_baseline(graded: DataFrame, baseline: DataFrame) -> DataFrame:
     unmatched readings keep NULL baseline values.
 
     The baseline has at most twelve rows per city; pass it through
-    ``joins.bounded_broadcast`` to avoid shuffling the readings.
+    ``joins.bounded_broadcast`` to avoid shuffling the readings. All baseline columns
+    are attached (at least temp_mean, wind_mean, wind_std, alert_probability).
     """
     with_month = graded.withColumn("month", calendar_month("event_time"))
-    base = baseline.select(*PROFILE_KEYS, *BASELINE_VALUES)
-    return with_month.join(base, list(PROFILE_KEYS), "left")
+    return with_month.join(baseline, list(PROFILE_KEYS), "left")
 
 
 def classify(joined: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from stratocast.functions.jsoncodec import decode_json_object
 from stratocast.functions.timeparse import parse_day, parse_event_time
+from pyspark.sql import types as T
+
+from stratocast.functions.jsoncodec import MESSAGE_TIMESTAMP_FORMAT
 from stratocast.schemas import (
-    HISTORY_FIELDS, HISTORY_NUMERIC, READING_FIELDS, READING_NUMERIC,
+    GRADED_READING, HISTORY_FIELDS, HISTORY_NUMERIC, READING_FIELDS, READING_NUMERIC,
 )
 
 
@@ -56,3 +59,13 @@ def decode_history(records: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
         *[F.col(k) for k in keep], "city", "country", "date",
         parse_day(F.col("date")).alias("day"), "temp_max", "temp_min", "wind_max",
     )
+
+
+def decode_graded_messages(records: DataFrame) -> DataFrame:
+    """Graded topic messages -> graded readings. The message key carries the source
+    offset; the value holds the nine graded fields (missing ones read as NULL)."""
+    fields = GRADED_READING.fields[1:]
+    parsed = F.from_json("value", T.StructType(fields),
+                         {"timestampFormat": MESSAGE_TIMESTAMP_FORMAT, "timeZone": "UTC"})
+    return records.select(F.col("key").cast("bigint").alias("msg_offset"),
+                          *[parsed.getField(f.name).alias(f.name) for f in fields])

@@ -51,3 +51,13 @@ def publish_stream(df: DataFrame, sink: KafkaTopic | str, checkpoint: str,
              .option("topic", sink.topic).options(**sink.options))
         return w.start()
     return w.format("parquet").option("path", sink).start()
+
+
+def replay(records: DataFrame, path: str, segments: int,
+           order: tuple[str, ...] = ("msg_time", "msg_offset")) -> None:
+    """Copy topic records, offsets and arrival times kept, into a file topic of
+    ``segments`` files, each holding a contiguous range of arrival order. A stream
+    reading one file per trigger then replays the topic in order, batch by batch
+    (backfills, recovery drills)."""
+    (records.repartitionByRange(segments, *[F.col(c) for c in order])
+     .sortWithinPartitions(*order).write.mode("append").parquet(path))
