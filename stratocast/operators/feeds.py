@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from stratocast.config import FEED_SIZE, SERIES_SIZE
 
-ARRIVAL_DESC = (F.col("msg_time").desc(), F.col("msg_offset").desc())
-ARRIVAL_ASC = (F.col("msg_time").asc(), F.col("msg_offset").asc())
+
+def _newest_first():
+    return F.col("msg_time").desc(), F.col("msg_offset").desc()
+
+
+def _oldest_first():
+    return F.col("msg_time").asc(), F.col("msg_offset").asc()
 
 
 def latest_by_arrival(df: DataFrame, n: int = FEED_SIZE) -> DataFrame:
@@ -23,16 +28,16 @@ def latest_by_arrival(df: DataFrame, n: int = FEED_SIZE) -> DataFrame:
     at most n rows per partition, so no full sort or single-task collect happens;
     the rank is then numbered over those n rows only.
     """
-    top = df.orderBy(*ARRIVAL_DESC).limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*ARRIVAL_DESC)))
+    top = df.orderBy(*_newest_first()).limit(n)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_newest_first())))
     return ranked.select("rank", *df.columns).orderBy("rank")
 
 
 def recent_series(df: DataFrame, n: int = SERIES_SIZE) -> DataFrame:
     """The ``n`` latest-arrived readings in ascending arrival order, ``idx`` 0 for the
     oldest of them: the temperature and wind series a chart draws."""
-    top = df.orderBy(*ARRIVAL_DESC).limit(n)
-    idx = (F.row_number().over(Window.orderBy(*ARRIVAL_ASC)) - 1).cast("int")
+    top = df.orderBy(*_newest_first()).limit(n)
+    idx = (F.row_number().over(Window.orderBy(*_oldest_first())) - 1).cast("int")
     return (top.withColumn("idx", idx)
             .select("idx", "msg_offset", "event_time", "temperature", "windspeed")
             .orderBy("idx"))
