@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,14 @@ MESSAGE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 MESSAGE_DATE_FORMAT = "yyyy-MM-dd"
 
 
+def _parse(value: Column, fields: tuple[str, ...]) -> Column:
+    schema = T.StructType(
+        [T.StructField(n, T.StringType(), True) for n in fields]
+        + [T.StructField(_CORRUPT, T.StringType(), True)]
+    )
+    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+
+
 def decode_json_object(value: Column | str, fields: tuple[str, ...]) -> Column:
     """Parse JSON text into a struct of the named fields, each as text.
 
@@ -21,17 +29,26 @@ def decode_json_object(value: Column | str, fields: tuple[str, ...]) -> Column:
     keeps its literal text, so a later ``try_cast`` accepts numbers and numeric
     strings alike. Text that is not a JSON object (broken JSON, an array, a scalar,
     empty text or NULL) gives NULL, so every field read from it is NULL.
+
+    Reference the result through a column (see ``with_json_object``) rather than
+    repeating this expression, so the text is parsed once per row.
     """
     v = F.col(value) if isinstance(value, str) else value
-    schema = T.StructType(
-        [T.StructField(n, T.StringType(), True) for n in fields]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
-    parsed = F.from_json(v, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    parsed = _parse(v, fields)
     is_object = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
     return F.when(is_object, parsed)
 
 
+def with_json_object(df: DataFrame, value: str, fields: tuple[str, ...], name: str) -> DataFrame:
+    """Add column ``name``: the JSON text in ``value`` as a struct of text fields, NULL
+    unless the text is a JSON object. The text is parsed once per row: the parse
+    and the object test sit in separate projections, which the optimizer does not
+    merge because the parsed struct is referenced more than once."""
+    parsed = df.withColumn(name, _parse(F.col(value).cast("string"), fields))
+    p = F.col(name)
+    return parsed.withColumn(name, F.when(p.isNotNull() & p.getField(_CORRUPT).isNull(), p))
+
+
 def is_json_object(value: Column | str) -> Column:
     """True when the text parses as a JSON object, false otherwise (NULL included)."""
     v = F.col(value) if isinstance(value, str) else value

@@ -22,22 +22,30 @@ DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 def parse_event_time(text: Column | str) -> Column:
     """ISO date-time text -> TIMESTAMP in UTC, or NULL when the text is not accepted
-    or names an impossible date or time (month 13, 30 February, hour 25)."""
+    or names an impossible date or time (month 13, 30 February, hour 24, second 60).
+
+    One regular expression validates the layout; the fields then sit at fixed
+    positions, and the instant is computed as microseconds since the epoch, so the
+    result does not depend on the session time zone.
+    """
     c = F.col(text) if isinstance(text, str) else text
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, EVENT_TIME_PATTERN, i)
-
-    seconds = F.concat(
-        F.when(part(6) == "", F.lit("0")).otherwise(part(6)),
-        F.lit("."),
-        F.when(part(7) == "", F.lit("0")).otherwise(part(7)),
-    ).cast("decimal(8,6)")
-    stamp = F.try_make_timestamp(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds, F.lit("UTC"),
-    )
-    return F.when(c.rlike(EVENT_TIME_PATTERN), stamp)
+    def digits(pos: int, n: int) -> Column:
+        return F.substring(c, pos, n).cast("int")
+
+    day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+    hour, minute = digits(12, 2), digits(15, 2)
+    has_seconds = F.substring(c, 17, 1) == ":"
+    second = F.when(has_seconds, digits(18, 2)).otherwise(F.lit(0))
+    fraction = F.regexp_extract(c, r"\.(\d{1,6})", 1)
+    micros_of_second = F.when(fraction == "", F.lit(0)).otherwise(
+        F.rpad(fraction, 6, "0").cast("int"))
+    micros = (F.unix_date(day).cast("bigint") * 86_400_000_000
+              + hour.cast("bigint") * 3_600_000_000 + minute.cast("bigint") * 60_000_000
+              + second.cast("bigint") * 1_000_000 + micros_of_second)
+    valid = (c.rlike(EVENT_TIME_PATTERN) & day.isNotNull()
+             & (hour < 24) & (minute < 60) & (second < 60))
+    return F.when(valid, F.timestamp_micros(micros))
 
 
 def parse_day(text: Column | str) -> Column:

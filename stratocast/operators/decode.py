@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stratocast.functions.jsoncodec import decode_json_object
+from stratocast.functions.jsoncodec import with_json_object
 from stratocast.functions.timeparse import parse_day, parse_event_time
 from pyspark.sql import types as T
 
@@ -34,11 +34,12 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = ("msg_offset", "
     carried through unchanged in front. ``object_flag`` names an optional boolean
     column telling whether the value was a JSON object.
     """
-    parsed = decode_json_object(F.col(value).cast("string"), READING_FIELDS)
-    flag = [parsed.isNotNull().alias(object_flag)] if object_flag else []
-    return records.select(
+    parsed = with_json_object(records, value, READING_FIELDS, "_p")
+    p = F.col("_p")
+    flag = [p.isNotNull().alias(object_flag)] if object_flag else []
+    return parsed.select(
         *[F.col(k) for k in keep],
-        *_typed_fields(parsed, READING_FIELDS, READING_NUMERIC),
+        *_typed_fields(p, READING_FIELDS, READING_NUMERIC),
         *flag,
     ).withColumn("event_time", parse_event_time(F.col("time")))
 
@@ -50,10 +51,10 @@ def decode_history(records: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
     ``date`` keeps the raw text; ``day`` is that text as a valid yyyy-MM-dd calendar
     date, else NULL.
     """
-    parsed = decode_json_object(F.col(value).cast("string"), HISTORY_FIELDS)
-    typed = records.select(
+    parsed = with_json_object(records, value, HISTORY_FIELDS, "_p")
+    typed = parsed.select(
         *[F.col(k) for k in keep],
-        *_typed_fields(parsed, HISTORY_FIELDS, HISTORY_NUMERIC),
+        *_typed_fields(F.col("_p"), HISTORY_FIELDS, HISTORY_NUMERIC),
     )
     return typed.select(
         *[F.col(k) for k in keep], "city", "country", "date",

@@ -8,12 +8,13 @@ from stratocast.operators.decode import decode_history, decode_readings
 from stratocast.operators.grading import grade_readings
 from stratocast.config import AlertBands
 from stratocast.schemas import TABLE_SCHEMAS
-from stratocast.sources.topics import read_topic
+from stratocast.sources.topics import read_topic, spread
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """``<root>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{root}/{name}.parquet")
+    """``<root>/<name>.parquet`` with its declared schema, spread over the cluster's
+    cores when its files yield fewer splits."""
+    return spread(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{root}/{name}.parquet"))
 
 
 def live_records(spark: SparkSession, root: str) -> DataFrame:

@@ -50,9 +50,19 @@ def _file_reader(reader, path: str):
     return reader, path
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's
+    default parallelism) when its files yield fewer splits, e.g. a topic export stored
+    as one row group. A large input already has many splits and is returned as is, so
+    the extra shuffle only happens when the input is small."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
 def read_topic(spark: SparkSession, source: KafkaTopic | str) -> DataFrame:
     """Read a whole topic once, earliest to latest, as a batch DataFrame. No offsets
-    are stored, so reading again returns every record again."""
+    are stored, so reading again returns every record again. A file topic with fewer
+    splits than the cluster has cores is spread over them (see ``spread``)."""
     if isinstance(source, KafkaTopic):
         df = (spark.read.format("kafka")
               .option("kafka.bootstrap.servers", source.servers)
@@ -60,7 +70,7 @@ def read_topic(spark: SparkSession, source: KafkaTopic | str) -> DataFrame:
               .option("startingOffsets", "earliest").option("endingOffsets", "latest")
               .options(**source.options).load())
         return _from_kafka(df)
-    return spark.read.schema(FILE_TOPIC_SCHEMA).parquet(source)
+    return spread(spark.read.schema(FILE_TOPIC_SCHEMA).parquet(source))
 
 
 def read_topic_stream(spark: SparkSession, source: KafkaTopic | str,
