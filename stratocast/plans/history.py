@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratocast.operators import profiles, quality
 from stratocast.operators.dedupe import earliest_copies
-from stratocast.operators.encode import records_message
 from stratocast.operators.records import climate_records
-from stratocast.plans import inputs
+from stratocast.plans import inputs, pipelines
 from stratocast.plans.sqlparts import (
     DECODED_HISTORY_CTE, ENRICHED_CTE, ENRICHED_DAILY_CTE, PROFILE_CTE,
 )
 from stratocast.plans.workspace import use_utc, work_path
-from stratocast.schemas import DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE, SEASONAL_PROFILE
-from stratocast.sinks.tables import append_table, replace_table
+from stratocast.schemas import DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE
+from stratocast.sinks.tables import replace_table
 from stratocast.sources.tables import read_table
+from stratocast.sources.topics import read_topic
 
 HISTORY_COLUMNS = tuple(f.name for f in DECODED_HISTORY.fields)
 
@@ -35,10 +35,15 @@ def land_history_job(spark: SparkSession, root: str) -> DataFrame:
     """History load: read the whole history topic once, append its rows to a table
     partitioned by country and city, and return the table read back by its root."""
     use_utc(spark)
-    rows = inputs.history(spark, root, keep=()).select(*[f.name for f in HISTORY_TABLE.fields])
-    path = work_path(spark, "history")
-    append_table(rows, path)
-    return read_table(spark, path, HISTORY_TABLE).select(*[f.name for f in HISTORY_TABLE.fields])
+    table = work_path(spark, "history")
+    pipelines.run_history_load(spark, f"{root}/history_messages.parquet", table)
+    return read_table(spark, table, HISTORY_TABLE).select(*pipelines.HISTORY_COLUMNS)
+
+
+def _landed(spark: SparkSession, root: str, work: str) -> str:
+    table = f"{work}/history"
+    pipelines.run_history_load(spark, f"{root}/history_messages.parquet", table)
+    return table
 
 
 LAND_HISTORY_SQL = "WITH " + DECODED_HISTORY_CTE + """
@@ -85,12 +90,12 @@ def _profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def seasonal_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly climate profile per city, replacing the whole profile table, returned
-    read back from it."""
+    """Profile job: land the history topic, build the monthly profile from the landed
+    table, replace the whole profile table and return it read back."""
     use_utc(spark)
-    path = work_path(spark, "seasonal_profile")
-    replace_table(_profile(spark, root), path)
-    return read_table(spark, path, SEASONAL_PROFILE).select(*profiles.PROFILE_COLUMNS)
+    work = work_path(spark, "seasonal_profile")
+    pipelines.run_profile(spark, _landed(spark, root, work), f"{work}/profile")
+    return pipelines.read_profile(spark, f"{work}/profile")
 
 
 SEASONAL_PROFILE_SQL = "WITH " + PROFILE_CTE + """
@@ -151,12 +156,21 @@ def write_enriched(spark: SparkSession, enriched: DataFrame, path: str) -> DataF
     return read_table(spark, path, ENRICHED_PROFILE).select(*profiles.ENRICHED_COLUMNS)
 
 
+def _enrichment(spark: SparkSession, root: str, basis: str) -> DataFrame:
+    work = work_path(spark, f"enrichment_{basis}")
+    history_table = _landed(spark, root, work)
+    pipelines.run_profile(spark, history_table, f"{work}/profile")
+    pipelines.run_enrichment(spark, f"{work}/profile", f"{work}/enriched", f"{work}/incomplete",
+                             basis=basis, history_table=history_table)
+    return pipelines.read_enriched(spark, f"{work}/enriched")
+
+
 def enrich_profile_job(spark: SparkSession, root: str) -> DataFrame:
-    """Enrichment job on the profile rows themselves: reports incomplete cities, drops
-    implausible profiles, replaces the enriched table and returns it."""
+    """Enrichment job on the profile rows themselves, run after the load and profile
+    stages: reports incomplete cities, drops implausible profiles, replaces the
+    enriched table and returns it."""
     use_utc(spark)
-    return write_enriched(spark, enriched_profile(spark, root, "profile"),
-                          work_path(spark, "enriched_profile"))
+    return _enrichment(spark, root, "profile")
 
 
 ENRICH_PROFILE_SQL = "WITH " + ENRICHED_CTE + """
@@ -167,8 +181,7 @@ def enrich_profile_daily_job(spark: SparkSession, root: str) -> DataFrame:
     """Enrichment with the dispersion and quartiles of the daily values, so the wind
     rule of the anomaly job can fire; replaces the enriched table and returns it."""
     use_utc(spark)
-    return write_enriched(spark, enriched_profile(spark, root, "daily"),
-                          work_path(spark, "enriched_profile_daily"))
+    return _enrichment(spark, root, "daily")
 
 
 ENRICH_PROFILE_DAILY_SQL = "WITH " + ENRICHED_DAILY_CTE + """
@@ -234,6 +247,9 @@ LEFT JOIN _wind w ON k.country IS NOT DISTINCT FROM w.country AND k.city IS NOT
 
 
 def publish_records_job(spark: SparkSession, root: str) -> DataFrame:
-    """The records topic message: the climate records row as one JSON value."""
+    """Records job: land the history, publish the climate records row as one JSON
+    message to the records topic, and return the topic's messages."""
     use_utc(spark)
-    return records_message(climate_records(inputs.history(spark, root)))
+    work = work_path(spark, "records")
+    pipelines.run_records(spark, _landed(spark, root, work), f"{work}/records_topic")
+    return read_topic(spark, f"{work}/records_topic").select("value")

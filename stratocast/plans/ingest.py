@@ -4,10 +4,13 @@ and their topic messages, and daily archive shaping into history messages."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratocast.operators import ingest
 from stratocast.plans import inputs
-from stratocast.plans.workspace import use_utc
+from stratocast.plans.workspace import use_utc, work_path
+from stratocast.sinks.topics import publish
+from stratocast.sources.topics import read_topic
 
 # History download span: the full requested span, and the range kept for publishing
 # in the range-limited download step.
@@ -81,9 +84,15 @@ FROM _cw WHERE cw IS NOT NULL"""
 
 
 def poll_messages_job(spark: SparkSession, root: str) -> DataFrame:
-    """The live topic messages both pollers publish, from stored responses."""
+    """The live topic messages both pollers publish, built from stored responses,
+    appended to a live topic (key: poll id) and returned from it."""
     use_utc(spark)
-    return ingest.poll_messages(ingest.flatten_current(inputs.table(spark, root, "current_responses")))
+    msgs = ingest.poll_messages(ingest.flatten_current(inputs.table(spark, root, "current_responses")))
+    topic = work_path(spark, "live_topic")
+    publish(msgs, topic, key="poll_id")
+    back = read_topic(spark, topic)
+    feed = F.when(F.get_json_object("value", "$.city").isNotNull(), F.lit("city")).otherwise(F.lit("coords"))
+    return back.select(F.col("key").cast("bigint").alias("poll_id"), feed.alias("feed"), "value")
 
 
 def explode_daily_job(spark: SparkSession, root: str) -> DataFrame:
@@ -132,7 +141,13 @@ SELECT * FROM _r WHERE date BETWEEN DATE '2014-01-01' AND DATE '2026-06-30'"""
 
 def history_from_archive_job(spark: SparkSession, root: str) -> DataFrame:
     """History download: one history topic message per city and day over the full
-    requested span."""
+    requested span, published to the history topic (key: request id and position)
+    and returned from it."""
     use_utc(spark)
     days = ingest.explode_daily(inputs.table(spark, root, "archive_responses"))
-    return ingest.history_messages(ingest.history_range(days, HISTORY_START, HISTORY_END))
+    msgs = ingest.history_messages(ingest.history_range(days, HISTORY_START, HISTORY_END))
+    topic = work_path(spark, "history_topic")
+    publish(msgs.withColumn("key", F.concat_ws("/", "request_id", "pos")), topic, key="key")
+    key = F.split(F.col("key"), "/")
+    return read_topic(spark, topic).select(
+        key[0].cast("bigint").alias("request_id"), key[1].cast("int").alias("pos"), "value")

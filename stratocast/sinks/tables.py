@@ -3,21 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Rows of one partition value are spread over this many write tasks, so a city holding
-# a large share of the data is written in parallel while the file count per partition
-# folder stays bounded.
-WRITE_SPREAD = 8
 
-
-def cluster_for_write(df: DataFrame, by: tuple[str, ...], spread: int = WRITE_SPREAD) -> DataFrame:
-    """Hash-partition rows on the partition columns plus a small salt. Each task then
-    writes few partition folders (few files in total) and no folder's rows sit in a
-    single task."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
-    return df.repartition(*[F.col(c) for c in by], salt)
+def cluster_for_write(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Rebalance rows on the partition columns before a partitioned write. Each task
+    then holds few partition values, so few files are written; adaptive execution
+    splits a partition value holding a large share of the rows (a hot city) into
+    several tasks of the advisory size and merges small ones, so no task receives
+    an unbounded share."""
+    return df.hint("rebalance", *by)
 
 
 def append_table(df: DataFrame, path: str, by: tuple[str, ...] = ("country", "city"),
