@@ -41,22 +41,19 @@ def decode_json_object(value: Column | str, fields: tuple[str, ...]) -> Column:
 
 def with_json_object(df: DataFrame, value: str, fields: tuple[str, ...], name: str) -> DataFrame:
     """Add column ``name``: the JSON text in ``value`` as a struct of text fields, NULL
-    unless the text is a JSON object. The text is parsed once per row: the parse
-    and the object test sit in separate projections, which the optimizer does not
-    merge because the parsed struct is referenced more than once."""
-    parsed = df.withColumn(name, _parse(F.col(value).cast("string"), fields))
+    unless the text is a JSON object.
+
+    The text is parsed exactly once per row. The parse is the input of a one-element
+    ``explode``, a generator: the optimizer neither copies it into each field access
+    nor into filters pushed down from later steps (a filter on a decoded field runs
+    on the parsed struct instead of parsing the text again). The generator emits
+    exactly one row per input row, a NULL element included.
+    """
+    parsed = df.select("*", F.explode(F.array(_parse(F.col(value).cast("string"), fields))).alias(name))
     p = F.col(name)
     return parsed.withColumn(name, F.when(p.isNotNull() & p.getField(_CORRUPT).isNull(), p))
 
 
-def is_json_object(value: Column | str) -> Column:
-    """True when the text parses as a JSON object, false otherwise (NULL included)."""
-    v = F.col(value) if isinstance(value, str) else value
-    schema = T.StructType([T.StructField(_CORRUPT, T.StringType(), True)])
-    parsed = F.from_json(v, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return F.coalesce(parsed.isNotNull() & parsed.getField(_CORRUPT).isNull(), F.lit(False))
-
-
 def to_json_message(*cols: Column | str, keep_nulls: bool = False) -> Column:
     """Pack columns, in order, into one JSON object text. NULL fields are omitted
     unless ``keep_nulls``; timestamps carry milliseconds and a UTC offset."""
