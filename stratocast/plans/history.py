@@ -40,6 +40,22 @@ def land_history_job(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table, HISTORY_TABLE).select(*pipelines.HISTORY_COLUMNS)
 
 
+def history_load_twice_job(spark: SparkSession, root: str) -> DataFrame:
+    """The history load run twice into the same table: the load keeps no offsets and
+    appends, so every record is stored twice. Returns the table read back."""
+    use_utc(spark)
+    table = work_path(spark, "history_twice")
+    for _ in range(2):
+        pipelines.run_history_load(spark, f"{root}/history_messages.parquet", table)
+    return read_table(spark, table, HISTORY_TABLE).select(*pipelines.HISTORY_COLUMNS)
+
+
+HISTORY_LOAD_TWICE_SQL = "WITH " + DECODED_HISTORY_CTE + """
+SELECT city, country, date, temp_max, temp_min, wind_max FROM hist
+UNION ALL
+SELECT city, country, date, temp_max, temp_min, wind_max FROM hist"""
+
+
 def _landed(spark: SparkSession, root: str, work: str) -> str:
     table = f"{work}/history"
     pipelines.run_history_load(spark, f"{root}/history_messages.parquet", table)

@@ -55,8 +55,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     default parallelism) when its files yield fewer splits, e.g. a topic export stored
     as one row group. A large input already has many splits and is returned as is, so
     the extra shuffle only happens when the input is small."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
 
 
 def read_topic(spark: SparkSession, source: KafkaTopic | str) -> DataFrame:
