@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from stratocast.functions.jsoncodec import with_json_object
-from stratocast.functions.timeparse import parse_day, parse_event_time
 from pyspark.sql import types as T
 
-from stratocast.functions.jsoncodec import MESSAGE_TIMESTAMP_FORMAT
+from stratocast.functions.jsoncodec import MESSAGE_TIMESTAMP_FORMAT, with_json_object
+from stratocast.functions.timeparse import parse_day, parse_event_time
 from stratocast.schemas import (
     GRADED_READING, HISTORY_FIELDS, HISTORY_NUMERIC, READING_FIELDS, READING_NUMERIC,
 )

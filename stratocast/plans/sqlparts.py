@@ -1,4 +1,4 @@
-"""DuckDB SQL fragments shared by the reference SQL of the jobs: decoding of the
+"""DuckDB SQL fragments shared by the check SQL of the jobs: decoding of the
 topics and grading, written once so each job's SQL states only its own step.
 
 Timestamps are naive UTC values in these statements.

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL, checked by exact round trip against the jobs whose
+"""Jobs without check SQL, checked by exact round trip against the jobs whose
 rows they carry, and by properties for the watermarked and reloading streams."""
 
 import json

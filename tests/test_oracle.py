@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL run by DuckDB over
+"""Every job with check SQL returns the same rows as that SQL run by DuckDB over
 the same tables (the small table set and the odd one with nulls and repeats)."""
 
 import datetime as dt
@@ -55,7 +55,7 @@ def _duck(root):
 
 @pytest.mark.parametrize("table_set", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql,streaming", _pairs())
-def test_job_matches_reference_sql(spark, table_set, job, sql, streaming):
+def test_job_matches_check_sql(spark, table_set, job, sql, streaming):
     root = os.path.join(data_dir(), table_set)
     if streaming and table_set != "sf0.001":
         pytest.skip("streaming jobs are compared on the small set only")
