@@ -31,7 +31,7 @@ def parse_event_time(text: Column | str) -> Column:
     c = F.col(text) if isinstance(text, str) else text
 
     def digits(pos: int, n: int) -> Column:
-        return F.substring(c, pos, n).cast("int")
+        return F.substring(c, pos, n).try_cast("int")
 
     day = F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     hour, minute = digits(12, 2), digits(15, 2)
@@ -39,7 +39,7 @@ def parse_event_time(text: Column | str) -> Column:
     second = F.when(has_seconds, digits(18, 2)).otherwise(F.lit(0))
     fraction = F.regexp_extract(c, r"\.(\d{1,6})", 1)
     micros_of_second = F.when(fraction == "", F.lit(0)).otherwise(
-        F.rpad(fraction, 6, "0").cast("int"))
+        F.rpad(fraction, 6, "0").try_cast("int"))
     micros = (F.unix_date(day).cast("bigint") * 86_400_000_000
               + hour.cast("bigint") * 3_600_000_000 + minute.cast("bigint") * 60_000_000
               + second.cast("bigint") * 1_000_000 + micros_of_second)

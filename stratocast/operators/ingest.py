@@ -114,7 +114,9 @@ def explode_daily(responses: DataFrame) -> DataFrame:
         arr = F.coalesce(F.col(f"_d.{name}"), F.array().cast("array<double>"))
         return F.slice(arr, 1, n)
 
-    arrays = responses.select("request_id", "city", "country", daily.alias("_d")).select(
+    with_time = (responses.select("request_id", "city", "country", daily.alias("_d"))
+                 .filter(F.col("_d.time").isNotNull()))
+    arrays = with_time.select(
         "request_id", "city", "country", F.col("_d.time").alias("date"),
         clipped("temperature_2m_max").alias("temp_max"),
         clipped("temperature_2m_min").alias("temp_min"),
