@@ -44,6 +44,32 @@ def _spread_aggregates(temp: str, wind: str, accuracy: int) -> list[Column]:
     ]
 
 
+def dispersion(df: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...]) -> DataFrame:
+    """Per group: sample standard deviation (NULL below two values), minimum and
+    maximum of each measure, as ``<measure>_std``, ``<measure>_min``, ``<measure>_max``."""
+    aggs = []
+    for m in measures:
+        aggs += [F.stddev_samp(m).alias(f"{m}_std"), F.min(m).alias(f"{m}_min"),
+                 F.max(m).alias(f"{m}_max")]
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def quartiles(df: DataFrame, keys: tuple[str, ...], measures: tuple[str, ...],
+              accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per group: approximate 0.25, 0.5 and 0.75 quantiles of each measure, as
+    ``<measure>_q25``, ``<measure>_median``, ``<measure>_q75``. Each is one of the
+    group's values, with relative rank error at most 1/accuracy. One sketch per
+    measure gives all three quantiles, and sketches merge map-side."""
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    sketches = df.groupBy(*keys).agg(
+        *[F.percentile_approx(m, probs, accuracy).alias(f"_{m}_q") for m in measures])
+    out = [F.col(k) for k in keys]
+    for m in measures:
+        q = F.col(f"_{m}_q")
+        out += [q[0].alias(f"{m}_q25"), q[1].alias(f"{m}_median"), q[2].alias(f"{m}_q75")]
+    return sketches.select(*out)
+
+
 def _unpack_quartiles(df: DataFrame) -> DataFrame:
     return df.select(
         *[c for c in df.columns if c not in ("_temp_q", "_wind_q")],

@@ -54,3 +54,29 @@ def climate_records(history: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
         return out.select(*by, *records)
     return out.filter(F.col("_rows") > 0).select(
         F.col("_hot.ci").alias("city"), F.col("_hot.co").alias("country"), *records)
+
+
+def _single_record(history: DataFrame, measure: str, highest: bool, name: str,
+                   by: tuple[str, ...]) -> DataFrame:
+    best = _arg_best(measure, highest).alias("_best")
+    out = (history.groupBy(*by) if by else history.groupBy()).agg(best, F.count(F.lit(1)).alias("_rows"))
+    cols = [*by] if by else [F.col("_best.ci").alias("city"), F.col("_best.co").alias("country")]
+    if not by:
+        out = out.filter(F.col("_rows") > 0)
+    return out.select(*cols, _record("_best", highest).alias(name))
+
+
+def hottest_day(history: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The day of the highest non-NULL temp_max, as struct<date, value>, with its city
+    and country (or per group with ``by``); ties as in ``climate_records``."""
+    return _single_record(history, "temp_max", True, "hottest_day", by)
+
+
+def coldest_day(history: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The day of the lowest non-NULL temp_min; see ``hottest_day``."""
+    return _single_record(history, "temp_min", False, "coldest_day", by)
+
+
+def strongest_wind(history: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """The day of the highest non-NULL wind_max; see ``hottest_day``."""
+    return _single_record(history, "wind_max", True, "strongest_wind", by)

@@ -62,3 +62,11 @@ def test_quartiles_on_a_large_group_stay_within_rank_error(spark):
     # temp_max * 1000 is a permutation of 0..n-1, so it is the value's 0-based rank.
     for p, v in ((0.25, e.temp_q25), (0.5, e.temp_median), (0.75, e.temp_q75)):
         assert abs((round(v * 1000) + 1) - math.ceil(p * n)) <= n / 10000
+
+
+def test_dispersion_and_quartiles_operators(spark):
+    df = _five_days(spark).withColumnRenamed("temp_max", "t")
+    d = profiles.dispersion(df, ("city",), ("t",)).first()
+    assert d.t_std == pytest.approx(9.128709, abs=1e-6) and (d.t_min, d.t_max) == (5.0, 25.0)
+    q = profiles.quartiles(df, ("city",), ("t",)).first()
+    assert (q.t_q25, q.t_median, q.t_q75) == (5.0, 10.0, 20.0)

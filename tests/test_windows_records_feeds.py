@@ -97,3 +97,18 @@ def test_current_conditions_ties_go_to_latest_arrival(spark):
                         "heat_alert_level": F.lit("level_0")})
     got = {(r.country, r.city): r.msg_offset for r in current_conditions(g).collect()}
     assert got == {("X", "A"): 2, (None, "B"): 4}
+
+
+def test_single_records_agree_with_the_combined_aggregate(spark):
+    from stratocast.operators.records import coldest_day, hottest_day, strongest_wind
+    d = dt.date
+    rows = [("X", "A", d(2020, 7, 1), 40.0, 20.0, 10.0), ("Y", "B", d(2020, 7, 1), 40.0, -15.0, None),
+            ("X", "A", None, 41.0, None, 55.0), ("X", "C", d(2019, 1, 1), None, -15.0, 55.0)]
+    h = spark.createDataFrame(rows, "country string, city string, day date, temp_max double,"
+                                    " temp_min double, wind_max double")
+    both = climate_records(h).first()
+    assert hottest_day(h).first().hottest_day == both.hottest_day == (None, 41.0)
+    assert coldest_day(h).first().coldest_day == both.coldest_day == (d(2019, 1, 1), -15.0)
+    assert strongest_wind(h).first().strongest_wind == both.strongest_wind == (d(2019, 1, 1), 55.0)
+    per = {r.city: r.hottest_day for r in hottest_day(h, by=("country", "city")).collect()}
+    assert per == {"A": (None, 41.0), "B": (d(2020, 7, 1), 40.0), "C": None}
