@@ -9,7 +9,8 @@ from tests.conftest import data_dir
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def test_load_profile_enrich_and_publish(spark, scratch):
