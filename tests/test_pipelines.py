@@ -27,8 +27,8 @@ def test_load_profile_enrich_and_publish(spark, scratch):
         history.seasonal_profile_job(spark, root))
     assert _rows(spark.read.parquet(f"{scratch}/incomplete")) == _rows(
         history.incomplete_cities_job(spark, root))
-    enriched = pipelines.read_enriched(spark, f"{scratch}/enriched")
-    assert enriched.count() == history.enrich_profile_daily_job(spark, root).count()
+    enriched_rows = pipelines.read_enriched(spark, f"{scratch}/enriched").count()
+    assert enriched_rows == history.enrich_profile_daily_job(spark, root).count()
     messages = read_topic(spark, f"{scratch}/records").collect()
     assert len(messages) == 1
     rec = history.climate_records_job(spark, root).first()
@@ -37,7 +37,7 @@ def test_load_profile_enrich_and_publish(spark, scratch):
     # The enrichment replaces its whole table: a second run leaves no extra rows.
     pipelines.run_enrichment(spark, f"{scratch}/profile", f"{scratch}/enriched",
                              f"{scratch}/incomplete", basis="profile")
-    assert pipelines.read_enriched(spark, f"{scratch}/enriched").count() == enriched.count()
+    assert pipelines.read_enriched(spark, f"{scratch}/enriched").count() == enriched_rows
     # The load appends: a second load stores every record again.
     pipelines.run_history_load(spark, topic, f"{scratch}/history")
     assert pipelines.landed_history(spark, f"{scratch}/history").count() == 2 * spark.read.parquet(topic).count()
