@@ -28,7 +28,7 @@ ANOMALY_COLUMNS = ("msg_offset", "city", "country", "event_time", "variable",
 def baseline(spark: SparkSession, root: str, basis: str = "profile") -> DataFrame:
     """The anomaly baseline of the history under ``root``, computed once into the
     shared checkpoint folder and broadcast when its row count is within bounds."""
-    b = materialize(anomaly_baseline(enriched_profile(spark, root, basis)))
+    b = materialize(anomaly_baseline(enriched_profile(spark, root, basis)), "baseline")
     return bounded_broadcast(b, BASELINE_BROADCAST_ROWS)
 
 

@@ -142,7 +142,7 @@ def window_stats_watermarked_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _baseline_snapshot(spark: SparkSession, table: str, version: int) -> DataFrame:
     b = anomaly_baseline(read_table(spark, table, ENRICHED_PROFILE))
-    snap = materialize(b.withColumn("baseline_version", F.lit(version)))
+    snap = materialize(b.withColumn("baseline_version", F.lit(version)), "baseline")
     return bounded_broadcast(snap, BASELINE_BROADCAST_ROWS)
 
 

@@ -39,9 +39,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage, so a
-    small result (a baseline, say) is not recomputed by every consumer and a lost
-    executor does not replay its whole history."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "snapshot") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared work folder and
+    return the table read back. This cuts the lineage (a lost executor re-reads the
+    table instead of replaying the inputs) and freezes the result, so a small result
+    such as a baseline is neither recomputed by each consumer nor changed by a later
+    rewrite of its sources. The read-back carries real file sizes for the planner."""
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
