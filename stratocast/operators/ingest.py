@@ -32,7 +32,7 @@ def first_hit(payload: str = "payload") -> tuple:
     NULL when results is missing, empty or not an array, or the hit lacks a value."""
     parsed = F.from_json(F.col(payload), GEOCODER_PAYLOAD)
     hit = F.get(parsed.getField("results"), 0)
-    return hit.getField("latitude"), hit.getField("longitude")
+    return hit.getField("latitude").try_cast("double"), hit.getField("longitude").try_cast("double")
 
 
 def resolve_locations(places: DataFrame, geocoder: DataFrame) -> DataFrame:
@@ -64,8 +64,9 @@ def flatten_current(responses: DataFrame) -> DataFrame:
     return (responses.select("poll_id", "city", "country", "latitude", "longitude", cw.alias("_cw"))
             .filter(F.col("_cw").isNotNull())
             .select("poll_id", "city", "country", "latitude", "longitude",
-                    *[F.col(f"_cw.{c}").alias(c)
-                      for c in ("temperature", "windspeed", "winddirection", "time")]))
+                    *[F.col(f"_cw.{c}").try_cast("double").alias(c)
+                      for c in ("temperature", "windspeed", "winddirection")],
+                    F.col("_cw.time").alias("time")))
 
 
 def poll_messages(readings: DataFrame) -> DataFrame:
@@ -111,8 +112,8 @@ def explode_daily(responses: DataFrame) -> DataFrame:
     n = F.size(F.col("_d.time"))
 
     def clipped(name: str):
-        arr = F.coalesce(F.col(f"_d.{name}"), F.array().cast("array<double>"))
-        return F.slice(arr, 1, n)
+        arr = F.coalesce(F.col(f"_d.{name}"), F.array().cast("array<string>"))
+        return F.transform(F.slice(arr, 1, n), lambda v: v.try_cast("double"))
 
     with_time = (responses.select("request_id", "city", "country", daily.alias("_d"))
                  .filter(F.col("_d.time").isNotNull()))

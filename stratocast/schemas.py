@@ -88,21 +88,22 @@ WINDOW_STATS = _struct(
     ("avg_temperature", _D), ("min_temperature", _D), ("max_temperature", _D),
 )
 
-# Provider payloads, typed as the consumers read them.
+# Provider payloads, with only the fields the jobs read. Leaves are decoded as text and
+# cast afterwards, so one oddly typed value cannot blank out a whole response.
 GEOCODER_PAYLOAD = _struct(
-    ("results", T.ArrayType(_struct(("latitude", _D), ("longitude", _D)))),
+    ("results", T.ArrayType(_struct(("latitude", _S), ("longitude", _S)))),
 )
 CURRENT_PAYLOAD = _struct(
     ("current_weather", _struct(
-        ("temperature", _D), ("windspeed", _D), ("winddirection", _D), ("time", _S),
+        ("temperature", _S), ("windspeed", _S), ("winddirection", _S), ("time", _S),
     )),
 )
 ARCHIVE_PAYLOAD = _struct(
     ("daily", _struct(
         ("time", T.ArrayType(_S)),
-        ("temperature_2m_max", T.ArrayType(_D)),
-        ("temperature_2m_min", T.ArrayType(_D)),
-        ("windspeed_10m_max", T.ArrayType(_D)),
+        ("temperature_2m_max", T.ArrayType(_S)),
+        ("temperature_2m_min", T.ArrayType(_S)),
+        ("windspeed_10m_max", T.ArrayType(_S)),
     )),
 )
 

@@ -98,3 +98,22 @@ def test_explode_daily_pads_short_arrays_and_skips_errors(spark):
     msg = json.loads(ingest.history_messages(kept).filter(F.col("pos") == 1).first().value)
     assert msg == {"city": "A", "country": "X", "date": "2020-01-02", "temp_max": None,
                    "temp_min": -1.0, "wind_max": None}
+
+
+def test_oddly_typed_payload_values_do_not_blank_the_response(spark):
+    # Invented responses with one value of an unexpected type each.
+    places = spark.createDataFrame([(1, "city", "A", "X")], "place_id long, feed string, city string, country string")
+    geo = spark.createDataFrame(
+        [(1, "A", "X", dt.datetime(2026, 1, 1), '{"results":[{"latitude":"43.25","longitude":true}]}')],
+        "request_id long, city string, country string, requested_at timestamp, payload string")
+    r = ingest.resolve_locations(places, geo).first()
+    assert (r.latitude, r.longitude) == (43.25, None)
+    arch = spark.createDataFrame(
+        [(1, "A", "X", '{"daily":{"time":["2020-01-01","2020-01-02"],"temperature_2m_max":["n/a",2.5]}}')],
+        "request_id long, city string, country string, payload string")
+    assert [(r.pos, r.temp_max) for r in ingest.explode_daily(arch).orderBy("pos").collect()] == [(0, None), (1, 2.5)]
+    cur = spark.createDataFrame(
+        [(1, "A", "X", 1.0, 2.0, '{"current_weather":{"temperature":"warm","windspeed":3,"time":"2026-01-01T00:00"}}')],
+        "poll_id long, city string, country string, latitude double, longitude double, payload string")
+    f = ingest.flatten_current(cur).first()
+    assert (f.temperature, f.windspeed, f.time) == (None, 3.0, "2026-01-01T00:00")
