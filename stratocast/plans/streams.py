@@ -186,6 +186,29 @@ SELECT msg_offset, NULLIF(city, '') AS city, NULLIF(country, '') AS country, eve
 FROM anomalies"""
 
 
+def anomaly_job_restart_job(spark: SparkSession, root: str) -> DataFrame:
+    """Recovery drill of the anomaly job: both sinks are stopped after a few
+    micro-batches and resumed on their checkpoints until the topic is drained. The
+    file archive must hold every anomaly exactly once; returns it read back."""
+    use_utc(spark)
+    work = work_path(spark, "anomaly_restart")
+    topic = _replayed(spark, root, work)
+    enriched = f"{work}/enriched"
+    write_enriched(spark, enriched_profile(spark, root, "profile"), enriched)
+    baseline = _baseline_snapshot(spark, enriched, 1).drop("baseline_version")
+
+    def start(trigger):
+        graded = graded_stream(spark, topic, starting="earliest", max_files_per_trigger=1)
+        return run_anomalies(spark, graded, baseline, f"{work}/anomaly_topic", f"{work}/anomalies",
+                             f"{work}/checkpoints", trigger=trigger)
+    drills.stop_and_resume(start, BATCHES_BEFORE_STOP)
+    return read_table(spark, f"{work}/anomalies", ANOMALY_ARCHIVE).select(
+        *[f.name for f in ANOMALY_ARCHIVE.fields])
+
+
+ANOMALY_JOB_RESTART_SQL = ARCHIVE_ANOMALIES_SQL
+
+
 def reload_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     """Baseline reload: the anomaly job starts on the profile-basis enriched table,
     is stopped after a few micro-batches, the enrichment job replaces the table with
