@@ -8,6 +8,35 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Settings for large inputs: adaptive execution sizes shuffle partitions from the data,
+# splits skewed join and rebalance partitions, and merges small ones; scans split files
+# into 256 MB pieces; streaming state lives in RocksDB instead of executor memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str] = CLUSTER_SETTINGS) -> dict[str, str]:
+    """Set each of ``settings`` that the session has not set explicitly, and return
+    the ones applied. Call it before the first start of a streaming query: the state
+    store provider and shuffle partition count are then fixed by its checkpoint."""
+    applied = {}
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None or key == "spark.sql.session.timeZone":
+            spark.conf.set(key, value)
+            applied[key] = value
+    return applied
+
+
 def use_utc(spark: SparkSession) -> None:
     """Calendar fields (month, day, year) of event times are UTC in every job."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
