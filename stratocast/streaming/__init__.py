@@ -3,11 +3,11 @@ the graded-reading archive and the anomaly job with its two sinks. Each job take
 source, sinks and checkpoint folders as parameters and returns started queries."""
 
 from stratocast.streaming.jobs import (
-    graded_stream, graded_topic_stream, run_anomalies, run_archive, run_grading,
-    run_window_stats,
+    await_any, fan_out, graded_stream, graded_topic_stream, run_anomalies, run_archive,
+    run_grading, run_window_stats,
 )
 
 __all__ = [
-    "graded_stream", "graded_topic_stream", "run_anomalies", "run_archive", "run_grading",
+    "await_any", "fan_out", "graded_stream", "graded_topic_stream", "run_anomalies", "run_archive", "run_grading",
     "run_window_stats",
 ]
