@@ -14,9 +14,6 @@ from stratocast.functions.rules import (
 from stratocast.functions.timeparse import calendar_month
 from stratocast.operators.profiles import PROFILE_KEYS
 
-BASELINE_VALUES = ("temp_mean", "wind_mean", "wind_std", "alert_probability")
-
-
 def attach_baseline(graded: DataFrame, baseline: DataFrame) -> DataFrame:
     """Left equi-join of readings to the baseline on (country, city, calendar month of
     event_time). Matching is exact and case-sensitive and a NULL key never matches, so

@@ -21,8 +21,6 @@ CLASSIFIED_COLUMNS = (
     "wind_alert_level", "temp_mean", "wind_mean", "wind_std", "alert_probability",
     "temp_anomaly", "wind_anomaly", "alert_anomaly", "is_anomaly", "anomaly_type",
 )
-ANOMALY_COLUMNS = ("msg_offset", "city", "country", "event_time", "variable",
-                   "observed_value", "expected_value")
 
 
 def baseline(spark: SparkSession, root: str, basis: str = "profile") -> DataFrame:

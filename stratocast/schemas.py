@@ -133,7 +133,3 @@ TABLE_SCHEMAS = {
     "archive_responses": ARCHIVE_RESPONSES,
 }
 
-
-def text_struct(names: tuple[str, ...]) -> T.StructType:
-    """A struct of nullable strings: how message fields are first decoded."""
-    return _struct(*((n, _S) for n in names))

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from stratocast.schemas import TOPIC_RECORD
 
 # Columns of a topic record as the jobs see them.
-TOPIC_COLUMNS = ("msg_offset", "msg_partition", "msg_time", "key", "value")
 FILE_TOPIC_SCHEMA = T.StructType(TOPIC_RECORD.fields[:3] + [
     T.StructField("key", T.StringType(), True), T.StructField("value", T.StringType(), True),
 ])

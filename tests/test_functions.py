@@ -98,3 +98,15 @@ def test_decode_history_keeps_raw_date(spark):
     assert rows[0].date == "2019-02-29" and rows[0].day is None and rows[0].temp_min is None
     assert rows[1].day == dt.date(2020, 2, 29) and rows[1].wind_max == 3.0
     assert rows[2].city is None and rows[2].date is None
+
+
+def test_alert_flags(spark):
+    from stratocast.operators.grading import grade_readings, with_alert_flags
+    df = spark.createDataFrame([(1, 5.0, 30.0), (2, None, 20.0), (3, 15.0, None)],
+                               "msg_offset long, windspeed double, temperature double")
+    for c in ("city", "country", "latitude", "longitude"):
+        df = df.withColumn(c, F.lit(None).cast("string" if c in ("city", "country") else "double"))
+    df = df.withColumn("event_time", F.lit(None).cast("timestamp"))
+    flags = {r.msg_offset: (r.wind_alert, r.heat_alert)
+             for r in with_alert_flags(grade_readings(df)).collect()}
+    assert flags == {1: (0, 1), 2: (1, 0), 3: (1, 1)}
