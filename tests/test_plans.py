@@ -56,3 +56,16 @@ def test_partition_filters_prune_folders(spark, scratch, root):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(country" in plan
     assert df.count() == rows.filter("country = 'Norvasse'").count()
+
+
+@pytest.mark.parametrize("job", [
+    live.current_conditions_job, live.dedupe_readings_job, live.window_stats_job,
+    live.late_readings_job, history.city_records_job, history.history_quality_job,
+    history.dedupe_history_job, anomalies.anomaly_summary_job,
+])
+def test_per_key_jobs_combine_map_side_and_use_no_window(spark, root, job):
+    plan = _plan(job(spark, root))
+    # A partial aggregate below every hash exchange: a hot key is reduced per task
+    # before the shuffle, never gathered whole into one task.
+    assert "partial_" in plan
+    assert "Window [" not in plan and "WindowGroupLimit" not in plan
