@@ -66,6 +66,7 @@ def test_resolve_locations_takes_the_first_hit_of_the_latest_response(spark):
 
 
 def test_flatten_current_and_poll_messages(spark):
+    # Invented provider responses, one of them an error payload.
     resp = spark.createDataFrame([
         (1, "A", "X", 1.5, 2.5, '{"latitude":1.49,"current_weather":{"temperature":3.5,"windspeed":null,'
                                  '"winddirection":90,"time":"2026-10-01T00:15"}}'),
@@ -81,6 +82,7 @@ def test_flatten_current_and_poll_messages(spark):
 
 
 def test_explode_daily_pads_short_arrays_and_skips_errors(spark):
+    # Invented archive responses: a short measure array, an error payload, a bad date.
     resp = spark.createDataFrame([
         (1, "A", "X", '{"daily":{"time":["2020-01-01","2020-01-02"],"temperature_2m_max":[1.0,null],'
                       '"temperature_2m_min":[0.0,-1.0],"windspeed_10m_max":[5.0]}}'),

@@ -91,6 +91,7 @@ def test_decode_readings_handles_every_kind_of_value(spark):
 
 
 def test_decode_history_keeps_raw_date(spark):
+    # Invented history messages, the last one not JSON.
     values = ['{"city":"A","country":"X","date":"2019-02-29","temp_max":1,"temp_min":null}',
               '{"city":"A","country":"X","date":"2020-02-29","temp_max":2.5,"wind_max":3}', 'x']
     records = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "msg_offset long, value string")
