@@ -1,5 +1,5 @@
-"""Command-line entry point: ``spark-submit -m stratocast <job> [options]`` or
-``python -m stratocast <job> [options]``.
+"""Command-line entry point: ``python -m stratocast <job> [options]``, or
+``spark-submit`` on a script that calls ``stratocast.__main__.main``.
 
 Streaming jobs run until stopped (or, with ``--available-now``, until their input is
 drained); batch jobs run once. Topics are ``kafka://host:port/topic`` or a file-topic

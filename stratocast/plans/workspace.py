@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings for large inputs: adaptive execution sizes shuffle partitions from the data,
 # splits skewed join and rebalance partitions, and merges small ones; scans split files
-# into 256 MB pieces; streaming state lives in RocksDB instead of executor memory.
+# into 256 MB pieces; streaming state lives in RocksDB instead of executor memory. The
+# shuffle partition count is set from the cluster by ``apply_settings``.
 CLUSTER_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -18,7 +19,6 @@ CLUSTER_SETTINGS = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
-    "spark.sql.shuffle.partitions": "8000",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
@@ -27,9 +27,15 @@ CLUSTER_SETTINGS = {
 
 def apply_settings(spark: SparkSession, settings: dict[str, str] = CLUSTER_SETTINGS) -> dict[str, str]:
     """Set each of ``settings`` that the session has not set explicitly, and return
-    the ones applied. Call it before the first start of a streaming query: the state
-    store provider and shuffle partition count are then fixed by its checkpoint."""
+    the ones applied. An unset shuffle partition count becomes four per core of the
+    cluster: batch jobs let adaptive execution coalesce it, and a stateful stream, whose
+    state partitions it fixes at first start, gets a few per core. Call this before the
+    first start of a streaming query, since the checkpoint then fixes both the state
+    store provider and the partition count."""
     applied = {}
+    settings = dict(settings)
+    settings.setdefault("spark.sql.shuffle.partitions",
+                        str(4 * spark.sparkContext.defaultParallelism))
     for key, value in settings.items():
         if spark.conf.get(key, None) is None or key == "spark.sql.session.timeZone":
             spark.conf.set(key, value)
