@@ -13,6 +13,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from stratocast.config import BASELINE_BROADCAST_ROWS
+from stratocast.operators.joins import bounded_broadcast
 from stratocast.plans import pipelines
 from stratocast.plans.workspace import apply_settings, materialize
 from stratocast.operators.profiles import anomaly_baseline
@@ -97,7 +99,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         queries = [jobs.run_archive(spark, args.source, args.path, args.checkpoint,
                                     starting=args.starting, trigger=trigger)]
     else:
-        baseline = materialize(anomaly_baseline(pipelines.read_enriched(spark, args.enriched)), "baseline")
+        snapshot = materialize(anomaly_baseline(pipelines.read_enriched(spark, args.enriched)), "baseline")
+        baseline = bounded_broadcast(snapshot, BASELINE_BROADCAST_ROWS)
         graded = jobs.graded_topic_stream(spark, args.source, starting=args.starting)
         queries = jobs.run_anomalies(spark, graded, baseline, args.sink, args.path, args.checkpoint,
                                      trigger=trigger)
