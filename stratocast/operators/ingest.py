@@ -55,13 +55,19 @@ def resolve_misses(resolved: DataFrame) -> DataFrame:
             .select("place_id", "city", "country", reason.alias("reason")))
 
 
+def parse_current(payload: str = "payload"):
+    """The payload's ``current_weather`` object with its fields as text, NULL when the
+    payload has none (an error response)."""
+    return F.from_json(F.col(payload), CURRENT_PAYLOAD).getField("current_weather")
+
+
 def flatten_current(responses: DataFrame) -> DataFrame:
     """Current-weather responses -> reading rows: temperature, windspeed, winddirection
     and time from ``current_weather`` with the *requested* location attached. Responses
     without a current_weather object give no row; coordinate-feed polls keep NULL city
     and country."""
-    cw = F.from_json(F.col("payload"), CURRENT_PAYLOAD).getField("current_weather")
-    return (responses.select("poll_id", "city", "country", "latitude", "longitude", cw.alias("_cw"))
+    return (responses.select("poll_id", "city", "country", "latitude", "longitude",
+                             parse_current().alias("_cw"))
             .filter(F.col("_cw").isNotNull())
             .select("poll_id", "city", "country", "latitude", "longitude",
                     *[F.col(f"_cw.{c}").try_cast("double").alias(c)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from stratocast.config import LATE_AFTER_SECONDS, LEVEL_0, LEVEL_1, LEVEL_2
 from stratocast.functions.timeparse import calendar_month
 from stratocast.operators.decode import decode_readings
+from stratocast.operators.ingest import parse_current
 from stratocast.schemas import TOPIC_RECORD
 from stratocast.sinks.tables import replace_table
 from stratocast.sources.tables import read_table
@@ -175,3 +176,32 @@ def live_vs_baseline(graded: DataFrame, baseline: DataFrame) -> DataFrame:
         "live_alert_share", "temp_mean", "wind_mean", "alert_probability",
         (F.col("live_avg_temperature") - F.col("temp_mean")).alias("temp_gap"),
     )
+
+
+def poll_quality(responses: DataFrame) -> DataFrame:
+    """Validation of stored current-weather polls per requested location (city,
+    country, latitude, longitude; NULL names for the coordinate feed): polls, error
+    payloads without a current_weather object, missing temperature or windspeed among
+    the usable polls, polls repeating an already polled slot, and the first and last
+    poll time.
+
+    Two aggregation levels, both combined map-side: polls per (location, slot) first,
+    then per location.
+    """
+    loc = ("city", "country", "latitude", "longitude")
+    cw = responses.select(*loc, "polled_at", parse_current("payload").alias("_cw"))
+    per_slot = cw.groupBy(*loc, F.col("_cw.time").alias("_slot"), F.col("_cw").isNull().alias("_error")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("_cw").isNotNull() & F.col("_cw.temperature").try_cast("double").isNull(), 1)).alias("_nt"),
+        F.count(F.when(F.col("_cw").isNotNull() & F.col("_cw.windspeed").try_cast("double").isNull(), 1)).alias("_nw"),
+        F.min("polled_at").alias("_first"), F.max("polled_at").alias("_last"),
+    )
+    usable = ~F.col("_error")
+    return per_slot.groupBy(*loc).agg(
+        F.sum("_n").cast("bigint").alias("polls"),
+        F.sum(F.when(F.col("_error"), F.col("_n")).otherwise(0)).cast("bigint").alias("error_payloads"),
+        F.sum("_nt").cast("bigint").alias("null_temperature"),
+        F.sum("_nw").cast("bigint").alias("missing_windspeed"),
+        F.sum(F.when(usable, F.col("_n") - 1).otherwise(0)).cast("bigint").alias("repeated_slots"),
+        F.min("_first").alias("first_poll"), F.max("_last").alias("last_poll"),
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.operators import ingest
+from stratocast.operators import ingest, quality
 from stratocast.plans import inputs
 from stratocast.plans.workspace import use_utc, work_path
 from stratocast.sinks.topics import publish
@@ -83,6 +83,34 @@ SELECT poll_id, city, country, latitude, longitude,
 FROM _cw WHERE cw IS NOT NULL"""
 
 
+def poll_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validation of the stored current-weather polls per requested location."""
+    use_utc(spark)
+    return quality.poll_quality(inputs.table(spark, root, "current_responses"))
+
+
+POLL_QUALITY_SQL = """
+WITH _cw AS (
+  SELECT city, country, latitude, longitude, timezone('UTC', polled_at) AS polled_at,
+         CASE WHEN json_valid(payload) AND json_type(payload::JSON, '$.current_weather') = 'OBJECT'
+              THEN payload::JSON->'$.current_weather' END AS cw
+  FROM current_responses
+),
+_slots AS (
+  SELECT city, country, latitude, longitude, cw->>'time' AS slot, cw IS NULL AS error, count(*) AS n,
+         count(*) FILTER (WHERE cw IS NOT NULL AND TRY_CAST(cw->>'temperature' AS DOUBLE) IS NULL) AS nt,
+         count(*) FILTER (WHERE cw IS NOT NULL AND TRY_CAST(cw->>'windspeed' AS DOUBLE) IS NULL) AS nw,
+         min(polled_at) AS first_poll, max(polled_at) AS last_poll
+  FROM _cw GROUP BY ALL
+)
+SELECT city, country, latitude, longitude, CAST(sum(n) AS BIGINT) AS polls,
+       CAST(sum(CASE WHEN error THEN n ELSE 0 END) AS BIGINT) AS error_payloads,
+       CAST(sum(nt) AS BIGINT) AS null_temperature, CAST(sum(nw) AS BIGINT) AS missing_windspeed,
+       CAST(sum(CASE WHEN NOT error THEN n - 1 ELSE 0 END) AS BIGINT) AS repeated_slots,
+       min(first_poll) AS first_poll, max(last_poll) AS last_poll
+FROM _slots GROUP BY city, country, latitude, longitude"""
+
+
 def poll_messages_job(spark: SparkSession, root: str) -> DataFrame:
     """The live topic messages both pollers publish, built from stored responses,
     appended to a live topic (key: poll id) and returned from it."""
