@@ -1,5 +1,5 @@
-"""Data-quality reports over the live topic and the daily history, and summaries
-that put live readings next to their baseline.
+"""Data-quality reports over the live topic, the daily history and the stored provider
+responses, and summaries that put live readings next to their baseline.
 
 Every report is a grouped aggregate with map-side combining; none gathers a group's
 rows into one task, so a city holding a large share of the records costs no more
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratocast.config import LATE_AFTER_SECONDS, LEVEL_0, LEVEL_1, LEVEL_2
-from stratocast.functions.timeparse import calendar_month
+from stratocast.functions.timeparse import calendar_month, parse_day
 from stratocast.operators.decode import decode_readings
-from stratocast.operators.ingest import parse_current
-from stratocast.schemas import TOPIC_RECORD
+from stratocast.operators.ingest import explode_daily, parse_current
+from stratocast.schemas import ARCHIVE_PAYLOAD, TOPIC_RECORD
 from stratocast.sinks.tables import replace_table
 from stratocast.sources.tables import read_table
 
@@ -205,3 +205,45 @@ def poll_quality(responses: DataFrame) -> DataFrame:
         F.sum(F.when(usable, F.col("_n") - 1).otherwise(0)).cast("bigint").alias("repeated_slots"),
         F.min("_first").alias("first_poll"), F.max("_last").alias("last_poll"),
     )
+
+
+def archive_quality(responses: DataFrame) -> DataFrame:
+    """Validation of stored daily-archive responses, one row per response: whether it
+    has a daily time array, the number of days, how many of the three measure arrays
+    are shorter than the time array, NULL measures per day (a short array's missing
+    tail counts as NULL), unusable dates, the first and last valid day, and the days
+    between them with no element.
+
+    The per-day counts come from the exploded days (one aggregate per response,
+    combined map-side); array lengths come from the response itself, so responses
+    without daily data are reported too.
+    """
+    daily = F.from_json(F.col("payload"), ARCHIVE_PAYLOAD).getField("daily")
+    n = F.size(F.col("_d.time"))
+    short = sum(
+        F.when(F.coalesce(F.size(F.col(f"_d.{a}")), F.lit(0)) < n, 1).otherwise(0)
+        for a in ("temperature_2m_max", "temperature_2m_min", "windspeed_10m_max"))
+    heads = responses.select("request_id", "city", "country", daily.alias("_d")).select(
+        "request_id", "city", "country",
+        F.col("_d.time").isNotNull().alias("has_daily"),
+        F.when(F.col("_d.time").isNotNull(), n).otherwise(0).cast("bigint").alias("days"),
+        F.when(F.col("_d.time").isNotNull(), short).otherwise(0).cast("bigint").alias("short_arrays"),
+    )
+    day = parse_day(F.col("date"))
+    per_day = explode_daily(responses).withColumn("_day", day).groupBy("request_id").agg(
+        F.count(F.when(F.col("temp_max").isNull(), 1)).alias("null_temp_max"),
+        F.count(F.when(F.col("temp_min").isNull(), 1)).alias("null_temp_min"),
+        F.count(F.when(F.col("wind_max").isNull(), 1)).alias("null_wind_max"),
+        F.count(F.when(F.col("_day").isNull(), 1)).alias("bad_dates"),
+        F.min("_day").alias("first_day"), F.max("_day").alias("last_day"),
+        F.count_distinct("_day").alias("_distinct"),
+    )
+    out = heads.join(per_day, "request_id", "left")
+    span = F.datediff("last_day", "first_day") + 1
+    return out.select(
+        "request_id", "city", "country", "has_daily", "days", "short_arrays",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("null_temp_max", "null_temp_min", "null_wind_max", "bad_dates")],
+        "first_day", "last_day",
+        F.coalesce(span - F.col("_distinct"), F.lit(0)).cast("bigint").alias("missing_days"),
+    )

@@ -150,6 +150,45 @@ EXPLODE_DAILY_SQL = "WITH " + _EXPLODED_CTE + """
 SELECT * FROM exploded"""
 
 
+def archive_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Validation of the stored daily-archive responses, one row per response."""
+    use_utc(spark)
+    return quality.archive_quality(inputs.table(spark, root, "archive_responses"))
+
+
+ARCHIVE_QUALITY_SQL = "WITH " + _EXPLODED_CTE + r""",
+_heads AS (
+  SELECT a.request_id, a.city, a.country, d.d.time IS NOT NULL AS has_daily,
+         CAST(coalesce(len(d.d.time), 0) AS BIGINT) AS days,
+         CAST(CASE WHEN d.d.time IS NULL THEN 0 ELSE
+              (CASE WHEN coalesce(len(d.d.temperature_2m_max), 0) < len(d.d.time) THEN 1 ELSE 0 END)
+            + (CASE WHEN coalesce(len(d.d.temperature_2m_min), 0) < len(d.d.time) THEN 1 ELSE 0 END)
+            + (CASE WHEN coalesce(len(d.d.windspeed_10m_max), 0) < len(d.d.time) THEN 1 ELSE 0 END) END AS BIGINT)
+           AS short_arrays
+  FROM archive_responses a LEFT JOIN _d d USING (request_id)
+),
+_days AS (
+  SELECT request_id, temp_max, temp_min, wind_max,
+         CASE WHEN regexp_matches(date, '^\d{4}-\d{2}-\d{2}$') THEN TRY_CAST(date AS DATE) END AS day
+  FROM exploded
+),
+_agg AS (
+  SELECT request_id, count(*) FILTER (WHERE temp_max IS NULL) AS null_temp_max,
+         count(*) FILTER (WHERE temp_min IS NULL) AS null_temp_min,
+         count(*) FILTER (WHERE wind_max IS NULL) AS null_wind_max,
+         count(*) FILTER (WHERE day IS NULL) AS bad_dates,
+         min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS n_days
+  FROM _days GROUP BY request_id
+)
+SELECT h.request_id, h.city, h.country, h.has_daily, h.days, h.short_arrays,
+       CAST(coalesce(a.null_temp_max, 0) AS BIGINT) AS null_temp_max,
+       CAST(coalesce(a.null_temp_min, 0) AS BIGINT) AS null_temp_min,
+       CAST(coalesce(a.null_wind_max, 0) AS BIGINT) AS null_wind_max,
+       CAST(coalesce(a.bad_dates, 0) AS BIGINT) AS bad_dates, a.first_day, a.last_day,
+       CAST(coalesce(datediff('day', a.first_day, a.last_day) + 1 - a.n_days, 0) AS BIGINT) AS missing_days
+FROM _heads h LEFT JOIN _agg a USING (request_id)"""
+
+
 def history_range_job(spark: SparkSession, root: str) -> DataFrame:
     """Exploded archive days within the requested download range."""
     use_utc(spark)
