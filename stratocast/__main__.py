@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from stratocast.config import BASELINE_BROADCAST_ROWS
 from stratocast.operators.joins import bounded_broadcast
-from stratocast.plans import pipelines
+from stratocast.plans import stages
 from stratocast.plans.workspace import apply_settings, materialize
 from stratocast.operators.profiles import anomaly_baseline
 from stratocast.sources.topics import KafkaTopic
@@ -77,14 +77,14 @@ def _parser() -> argparse.ArgumentParser:
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.job in ("load-history", "profile", "enrich", "records"):
         if args.job == "load-history":
-            pipelines.run_history_load(spark, args.source, args.table)
+            stages.run_history_load(spark, args.source, args.table)
         elif args.job == "profile":
-            pipelines.run_profile(spark, args.history, args.table)
+            stages.run_profile(spark, args.history, args.table)
         elif args.job == "enrich":
-            pipelines.run_enrichment(spark, args.profile, args.table, args.incomplete,
+            stages.run_enrichment(spark, args.profile, args.table, args.incomplete,
                                      basis=args.basis, history_table=args.history)
         else:
-            pipelines.run_records(spark, args.history, args.sink)
+            stages.run_records(spark, args.history, args.sink)
         return
     trigger = {"availableNow": True} if args.available_now else None
     if args.job == "grade":
@@ -99,7 +99,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         queries = [jobs.run_archive(spark, args.source, args.path, args.checkpoint,
                                     starting=args.starting, trigger=trigger)]
     else:
-        snapshot = materialize(anomaly_baseline(pipelines.read_enriched(spark, args.enriched)), "baseline")
+        snapshot = materialize(anomaly_baseline(stages.read_enriched(spark, args.enriched)), "baseline")
         baseline = bounded_broadcast(snapshot, BASELINE_BROADCAST_ROWS)
         graded = jobs.graded_topic_stream(spark, args.source, starting=args.starting)
         queries = jobs.run_anomalies(spark, graded, baseline, args.sink, args.path, args.checkpoint,

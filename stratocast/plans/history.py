@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stratocast.operators import profiles, quality
 from stratocast.operators.dedupe import earliest_copies
 from stratocast.operators.records import climate_records
-from stratocast.plans import inputs, pipelines
+from stratocast.plans import inputs, stages
 from stratocast.plans.sqlparts import (
     DECODED_HISTORY_CTE, ENRICHED_CTE, ENRICHED_DAILY_CTE, PROFILE_CTE,
 )
@@ -36,8 +36,8 @@ def land_history_job(spark: SparkSession, root: str) -> DataFrame:
     partitioned by country and city, and return the table read back by its root."""
     use_utc(spark)
     table = work_path(spark, "history")
-    pipelines.run_history_load(spark, f"{root}/history_messages.parquet", table)
-    return read_table(spark, table, HISTORY_TABLE).select(*pipelines.HISTORY_COLUMNS)
+    stages.run_history_load(spark, f"{root}/history_messages.parquet", table)
+    return read_table(spark, table, HISTORY_TABLE).select(*stages.HISTORY_COLUMNS)
 
 
 def history_load_twice_job(spark: SparkSession, root: str) -> DataFrame:
@@ -46,8 +46,8 @@ def history_load_twice_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table = work_path(spark, "history_twice")
     for _ in range(2):
-        pipelines.run_history_load(spark, f"{root}/history_messages.parquet", table)
-    return read_table(spark, table, HISTORY_TABLE).select(*pipelines.HISTORY_COLUMNS)
+        stages.run_history_load(spark, f"{root}/history_messages.parquet", table)
+    return read_table(spark, table, HISTORY_TABLE).select(*stages.HISTORY_COLUMNS)
 
 
 HISTORY_LOAD_TWICE_SQL = "WITH " + DECODED_HISTORY_CTE + """
@@ -58,7 +58,7 @@ SELECT city, country, date, temp_max, temp_min, wind_max FROM hist"""
 
 def _landed(spark: SparkSession, root: str, work: str) -> str:
     table = f"{work}/history"
-    pipelines.run_history_load(spark, f"{root}/history_messages.parquet", table)
+    stages.run_history_load(spark, f"{root}/history_messages.parquet", table)
     return table
 
 
@@ -110,8 +110,8 @@ def seasonal_profile_job(spark: SparkSession, root: str) -> DataFrame:
     table, replace the whole profile table and return it read back."""
     use_utc(spark)
     work = work_path(spark, "seasonal_profile")
-    pipelines.run_profile(spark, _landed(spark, root, work), f"{work}/profile")
-    return pipelines.read_profile(spark, f"{work}/profile")
+    stages.run_profile(spark, _landed(spark, root, work), f"{work}/profile")
+    return stages.read_profile(spark, f"{work}/profile")
 
 
 SEASONAL_PROFILE_SQL = "WITH " + PROFILE_CTE + """
@@ -175,10 +175,10 @@ def write_enriched(spark: SparkSession, enriched: DataFrame, path: str) -> DataF
 def _enrichment(spark: SparkSession, root: str, basis: str) -> DataFrame:
     work = work_path(spark, f"enrichment_{basis}")
     history_table = _landed(spark, root, work)
-    pipelines.run_profile(spark, history_table, f"{work}/profile")
-    pipelines.run_enrichment(spark, f"{work}/profile", f"{work}/enriched", f"{work}/incomplete",
+    stages.run_profile(spark, history_table, f"{work}/profile")
+    stages.run_enrichment(spark, f"{work}/profile", f"{work}/enriched", f"{work}/incomplete",
                              basis=basis, history_table=history_table)
-    return pipelines.read_enriched(spark, f"{work}/enriched")
+    return stages.read_enriched(spark, f"{work}/enriched")
 
 
 def enrich_profile_job(spark: SparkSession, root: str) -> DataFrame:
@@ -267,5 +267,5 @@ def publish_records_job(spark: SparkSession, root: str) -> DataFrame:
     message to the records topic, and return the topic's messages."""
     use_utc(spark)
     work = work_path(spark, "records")
-    pipelines.run_records(spark, _landed(spark, root, work), f"{work}/records_topic")
+    stages.run_records(spark, _landed(spark, root, work), f"{work}/records_topic")
     return read_topic(spark, f"{work}/records_topic").select("value")

@@ -1,4 +1,4 @@
-"""The history-side pipeline as separate stages, each reading what the previous one
+"""The history-side jobs as separate stages, each reading what the previous one
 wrote: load the history topic into a partitioned table, build the monthly profile
 table from it, validate and enrich the profile into the enriched table, and publish
 the climate records. Each stage takes its source and destination as parameters."""

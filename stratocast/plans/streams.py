@@ -146,9 +146,9 @@ def _baseline_snapshot(spark: SparkSession, table: str, version: int) -> DataFra
     return bounded_broadcast(snap, BASELINE_BROADCAST_ROWS)
 
 
-def _anomaly_pipeline(spark: SparkSession, root: str) -> str:
-    """Run the live pipeline end to end into a fresh work folder and return it."""
-    work = work_path(spark, "anomaly_pipeline")
+def _run_anomaly_chain(spark: SparkSession, root: str) -> str:
+    """Run the live chain of jobs end to end into a fresh work folder and return it."""
+    work = work_path(spark, "anomaly_chain")
     graded_topic = _graded_topic(spark, _live_topic(root), work, restart=False)
     enriched = f"{work}/enriched"
     write_enriched(spark, enriched_profile(spark, root, "profile"), enriched)
@@ -160,21 +160,21 @@ def _anomaly_pipeline(spark: SparkSession, root: str) -> str:
 
 
 def archive_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
-    """The live pipeline end to end: the grading job publishes the graded topic, the
+    """The live chain end to end: the grading job publishes the graded topic, the
     enrichment job writes the enriched profile, and the anomaly job joins the graded
     topic to that baseline and fans anomalies out to the anomaly topic and to files
     partitioned by country, city, year and month; returns the file archive read back."""
     use_utc(spark)
-    work = _anomaly_pipeline(spark, root)
+    work = _run_anomaly_chain(spark, root)
     return read_table(spark, f"{work}/anomalies", ANOMALY_ARCHIVE).select(
         *[f.name for f in ANOMALY_ARCHIVE.fields])
 
 
 def anomaly_topic_job(spark: SparkSession, root: str) -> DataFrame:
-    """The same pipeline's other sink: the anomaly topic read back, one JSON message
+    """The same chain's other sink: the anomaly topic read back, one JSON message
     per anomaly keyed by source offset."""
     use_utc(spark)
-    work = _anomaly_pipeline(spark, root)
+    work = _run_anomaly_chain(spark, root)
     return read_topic(spark, f"{work}/anomaly_topic").select(
         F.col("key").cast("bigint").alias("msg_offset"), "value")
 

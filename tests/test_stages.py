@@ -3,7 +3,7 @@
 import json
 import os
 
-from stratocast.plans import history, pipelines
+from stratocast.plans import history, stages
 from stratocast.sources.topics import read_topic
 from tests.conftest import data_dir
 
@@ -16,18 +16,18 @@ def _rows(df):
 def test_load_profile_enrich_and_publish(spark, scratch):
     root = os.path.join(data_dir(), "sf0.001")
     topic = f"{root}/history_messages.parquet"
-    pipelines.run_history_load(spark, topic, f"{scratch}/history")
-    pipelines.run_profile(spark, f"{scratch}/history", f"{scratch}/profile")
-    pipelines.run_enrichment(spark, f"{scratch}/profile", f"{scratch}/enriched",
+    stages.run_history_load(spark, topic, f"{scratch}/history")
+    stages.run_profile(spark, f"{scratch}/history", f"{scratch}/profile")
+    stages.run_enrichment(spark, f"{scratch}/profile", f"{scratch}/enriched",
                              f"{scratch}/incomplete", basis="daily",
                              history_table=f"{scratch}/history")
-    pipelines.run_records(spark, f"{scratch}/history", f"{scratch}/records")
+    stages.run_records(spark, f"{scratch}/history", f"{scratch}/records")
 
-    assert _rows(pipelines.read_profile(spark, f"{scratch}/profile")) == _rows(
+    assert _rows(stages.read_profile(spark, f"{scratch}/profile")) == _rows(
         history.seasonal_profile_job(spark, root))
     assert _rows(spark.read.parquet(f"{scratch}/incomplete")) == _rows(
         history.incomplete_cities_job(spark, root))
-    enriched_rows = pipelines.read_enriched(spark, f"{scratch}/enriched").count()
+    enriched_rows = stages.read_enriched(spark, f"{scratch}/enriched").count()
     assert enriched_rows == history.enrich_profile_daily_job(spark, root).count()
     messages = read_topic(spark, f"{scratch}/records").collect()
     assert len(messages) == 1
@@ -35,9 +35,9 @@ def test_load_profile_enrich_and_publish(spark, scratch):
     assert json.loads(messages[0].value)["hottest_day"]["value"] == rec.hottest_day.value
 
     # The enrichment replaces its whole table: a second run leaves no extra rows.
-    pipelines.run_enrichment(spark, f"{scratch}/profile", f"{scratch}/enriched",
+    stages.run_enrichment(spark, f"{scratch}/profile", f"{scratch}/enriched",
                              f"{scratch}/incomplete", basis="profile")
-    assert pipelines.read_enriched(spark, f"{scratch}/enriched").count() == enriched_rows
+    assert stages.read_enriched(spark, f"{scratch}/enriched").count() == enriched_rows
     # The load appends: a second load stores every record again.
-    pipelines.run_history_load(spark, topic, f"{scratch}/history")
-    assert pipelines.landed_history(spark, f"{scratch}/history").count() == 2 * spark.read.parquet(topic).count()
+    stages.run_history_load(spark, topic, f"{scratch}/history")
+    assert stages.landed_history(spark, f"{scratch}/history").count() == 2 * spark.read.parquet(topic).count()
