@@ -18,7 +18,8 @@ from stratocast.operators.joins import bounded_broadcast
 from stratocast.plans import stages
 from stratocast.plans.workspace import apply_settings, materialize
 from stratocast.operators.profiles import anomaly_baseline
-from stratocast.sources.topics import KafkaTopic
+from stratocast.operators import quality
+from stratocast.sources.topics import KafkaTopic, read_topic
 from stratocast.streaming import jobs
 
 
@@ -68,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--incomplete", required=True, help="report of cities under twelve months")
     b.add_argument("--basis", default="profile", choices=["profile", "daily"])
     b.add_argument("--history", help="history table, for the daily basis")
+    b = sub.add_parser("quarantine", help="live topic -> table of unusable records with reasons")
+    b.add_argument("--source", required=True, type=endpoint)
+    b.add_argument("--table", required=True)
     b = sub.add_parser("records", help="history table -> records topic message")
     b.add_argument("--history", required=True)
     b.add_argument("--sink", required=True, type=endpoint)
@@ -75,8 +79,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
-    if args.job in ("load-history", "profile", "enrich", "records"):
-        if args.job == "load-history":
+    if args.job in ("load-history", "profile", "enrich", "records", "quarantine"):
+        if args.job == "quarantine":
+            quality.write_quarantine(spark, quality.quarantine(read_topic(spark, args.source)), args.table)
+        elif args.job == "load-history":
             stages.run_history_load(spark, args.source, args.table)
         elif args.job == "profile":
             stages.run_profile(spark, args.history, args.table)

@@ -30,6 +30,8 @@ def test_cli_runs_the_whole_chain(spark, scratch):
     assert read_topic(spark, f"{s}/records").count() == 1
 
     live_topic = f"{root}/weather_messages.parquet"
+    _run(spark, "quarantine", "--source", live_topic, "--table", f"{s}/quarantine")
+    assert spark.read.parquet(f"{s}/quarantine").count() == live.quarantine_messages_job(spark, root).count()
     _run(spark, "grade", "--source", live_topic, "--sink", f"{s}/graded", "--checkpoint", f"{s}/c1",
          "--starting", "earliest", "--available-now")
     assert read_topic(spark, f"{s}/graded").count() == spark.read.parquet(live_topic).count()
