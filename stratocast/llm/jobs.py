@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.llm import caps, packing, tokens
+from stratocast.llm import caps, jaccard, packing, tokens
 
 CAPACITY = 2048
 
@@ -38,3 +38,8 @@ def count_tokens_job(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate embeddings (cosine of 0.95 or more): links and component of each vector."""
     return caps.near_embeddings(table(spark, root, "embeddings"), 0.95)
+
+
+def near_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate documents: shingles of four words, at least 85 % in common."""
+    return jaccard.near_duplicates(table(spark, root, "documents"), words=4, percent=85)
