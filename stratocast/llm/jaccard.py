@@ -32,8 +32,10 @@ COUNTERS = 1 << 20
 CHUNK = 1 << 14
 # Partial count tables summed in one task.
 FAN_IN = 64
-# Short lists in which two documents must meet, where their sets are large enough.
+# Fewest short lists in which two documents must meet, where their sets are large enough.
 MEETINGS = 3
+# A document meets its partners in one more short list for so many shingles of its own.
+SHINGLES_A_MEETING = 32
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -55,17 +57,15 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
 
     # First each list's smallest document against the others: this joins most groups of
     # copies at a cost in proportion to their size.
-    tried = materialize(shared.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-                        .distinct(), "pairs")
-    texts = rows.join(shared.select("node").distinct(), F.col("doc") == F.col("node"), "left_semi")
-    members = materialize(_whole_sets(texts.dropDuplicates(["doc"]), words), "sets")
-    links = _reaching(tried, members, percent)
+    tried = materialize(shared.where("node != leader").groupBy(F.col("leader").alias("a"), F.col("node").alias("b"))
+                        .count().where(F.col("count") >= MEETINGS).select("a", "b"), "pairs")
+    links = _reaching(tried, rows, words, percent)
     component = connected_components(links)
 
-    # Then whatever a list still holds of different components.
+    # Then whatever the lists still hold of different components.
     rest = materialize(_apart(shared, component, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
     if not rest.isEmpty():
-        component = connected_components(links.unionByName(_reaching(rest, members, percent)))
+        component = connected_components(links.unionByName(_reaching(rest, rows, words, percent)))
     classes = nodes.select("same", "node").join(component, "node", "left") \
         .select("same", F.coalesce("component", "node").alias("component"))
     return (sets.select("doc", "size", "same").join(classes, "same", "left")
@@ -90,7 +90,8 @@ def _with_short_lists(rows: DataFrame, words: int, percent: int) -> DataFrame:
                 same.append(xxhash.xxh3_128_digest(found.tobytes()) if n else None)
                 need = -(-n * percent // 100)
                 order = np.lexsort((found, counts.value[found % COUNTERS]))
-                short.append(found[order[:n - need + min(MEETINGS, need)]].view(np.int64))
+                meetings = min(need, max(MEETINGS, n // SHINGLES_A_MEETING))
+                short.append(found[order[:n - need + meetings]].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc"), pa.array(size, pa.int32()), pa.array(same, pa.binary()),
                  pa.array(short, pa.list_(pa.int64()))], ["doc", "size", "same", "short"])
@@ -151,8 +152,11 @@ def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(collect, "doc long, members binary")
 
 
-def _reaching(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
+def _reaching(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity. Only texts of documents in a pair
+    are read into sets."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    members = materialize(_whole_sets(rows.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]), words), "sets")
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,6 +187,7 @@ def _apart(shared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
     left = placed.select("shingle", F.col("node").alias("a"), F.col("size").alias("m"), F.col("component").alias("c"))
     right = placed.select("shingle", F.col("node").alias("b"), F.col("size").alias("n"), F.col("component").alias("d"))
     fits = F.expr(f"a < b and c != d and 100 * least(m, n) >= {percent} * greatest(m, n)")
-    needed = F.least(F.lit(MEETINGS), F.ceil(F.least("m", "n") * percent / 100))
+    smaller = F.least("m", "n")
+    needed = F.least(F.ceil(smaller * percent / 100), F.greatest(F.lit(MEETINGS), F.floor(smaller / SHINGLES_A_MEETING)))
     return (left.join(right, "shingle").where(fits).groupBy("a", "b", "m", "n").count()
             .where(F.col("count") >= needed).select("a", "b"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.llm import caps, jaccard, packing, tokens
+from stratocast.llm import caps, fingerprints, jaccard, mixing, packing, quality, tokens, urlrules, warc
 
 CAPACITY = 2048
 
@@ -43,3 +43,42 @@ def near_embeddings_job(spark: SparkSession, root: str) -> DataFrame:
 def near_documents_job(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate documents: shingles of four words, at least 85 % in common."""
     return jaccard.near_duplicates(table(spark, root, "documents"), words=4, percent=85)
+
+
+def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
+    """The corpus mixture: every document at least once, small sources up to twice. One row
+    per drawn copy with its block and its place there."""
+    docs = table(spark, root, "documents")
+    drawn = mixing.mixed(docs, mixing.n_words(F.col("text")), max_repeats=2.0)
+    return drawn.select("doc_id", "source", "n_tokens", "pass", "block", "place")
+
+
+def classify_quality_job(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of junk for every document, and whether it is kept."""
+    return quality.classify(table(spark, root, "documents")).select("doc_id", "junk", "keep")
+
+
+def fingerprint_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """I-Match fingerprints of every document and of its edited copy, with their likeness."""
+    return fingerprints.fingerprint_edits(table(spark, root, "documents"))
+
+
+# Rules that hold whatever the learned ones say.
+ADDRESS_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def judge_addresses_job(spark: SparkSession, root: str) -> DataFrame:
+    """Verdict on every page's address. The learned rules come from the pages whose path
+    names a document with a quality label."""
+    pages = table(spark, root, "pages")
+    document = F.regexp_extract(urlrules.path(F.col("url")), r"/(\d{1,18})(?:[/.]|$)", 1)
+    labels = table(spark, root, "labels").select("doc_id", (F.col("quality") == 0).alias("bad"))
+    labelled = pages.select("url", document.try_cast("long").alias("doc_id")).join(labels, "doc_id")
+    return urlrules.judge(pages, ADDRESS_RULES, urlrules.mine(labelled))
+
+
+def archive_pages_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every page written to web archives and read back: the size and digest of its payload,
+    and whether the archive holds it or refers to an equal one."""
+    records = warc.round_trip(table(spark, root, "pages")).where("kind = 'record'")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

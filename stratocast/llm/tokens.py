@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 # Chunks a worker remembers before it starts afresh; about 150 bytes each.
 REMEMBERED_CHUNKS = 400_000
 
+# The character that a byte-level vocabulary writes for each byte: printable Latin-1 bytes
+# stand for themselves, the others follow from code point 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+BYTE_CHARACTERS = {b: chr(b) for b in _PRINTABLE} | {
+    b: chr(256 + n) for n, b in enumerate(sorted(set(range(256)).difference(_PRINTABLE)))}
+
 # The split rule of word tokenizers whose pre-tokens cannot hold white space.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -55,11 +61,16 @@ class Encoder:
             return b"".join(map(known.__getitem__, chunks))
 
     def _chunk(self, chunk: str) -> bytes:
-        if chunk.isascii():
-            if chunk.isalpha():  # one pre-token: only the merges are left to do
-                return array("I", [t.id for t in self.tokenizer.model.tokenize(chunk.lower())]).tobytes()
-            if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():  # a word, then one mark
-                return self._chunk(chunk[:-1]) + self._library(chunk[-1])
+        """Ids of one chunk. A word of Latin-1 letters is one pre-token, so only the merges
+        are left to do; a comma or full stop after it is a pre-token of its own."""
+        if chunk.isalpha() and max(chunk) <= "ÿ":
+            word = chunk.lower()
+            if not word.isascii():
+                word = word.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            return array("I", [t.id for t in self.tokenizer.model.tokenize(word)]).tobytes()
+        if chunk[-1:] in (",", ".") and chunk[:-1].isalpha():
+            word, mark = chunk[:-1], chunk[-1]
+            return (self.known.get(word) or self._chunk(word)) + (self.known.get(mark) or self._library(mark))
         return self._library(chunk)
 
     def _library(self, text: str) -> bytes:
@@ -103,7 +114,7 @@ class Counter:
             return len(self.sentencepiece.encode(text))
         if not self.encoder.by_chunk:
             return len(self.encoder.encode(text)) // 4
-        if text.isascii():
+        if text.isascii() and "<|" not in text:  # upper-case special strings are ordinary text
             text = text.lower()  # more chunks then equal a vocabulary string
         chunks = text.replace("\n", " ").split(" ")
         known = self.known
