@@ -27,12 +27,13 @@ LOT_PIECES = 100_000
 BATCH_BYTES = 16_000_000
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0,
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, id_bytes: int = 4,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pieces of at most ``capacity`` tokens of every document's ids, closed by ``end_id``.
 
     Columns: the id, ``piece`` (from 0), ``start`` (ids before it), ``length`` and
-    ``tokens`` (little-endian unsigned 32-bit ids). Only documents longer than
+    ``tokens`` (little-endian unsigned ids of ``id_bytes`` each: 4, or 2 for vocabularies of
+    up to 65,536 ids). Only documents longer than
     ``capacity`` are cut. A missing or empty text gives one piece holding ``end_id``;
     repeated rows give repeated pieces; other columns are not read."""
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text_"))
@@ -40,6 +41,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     end = int(end_id).to_bytes(4, "little")
     step = 4 * capacity
 
+    def narrow(tokens: bytes) -> bytes:
+        return tokens if id_bytes == 4 else np.frombuffer(tokens, "<u4").astype(f"<u{id_bytes}").tobytes()
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer).encode
 
@@ -47,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
             number, start, tokens = zip(*rows_out)
             return pa.RecordBatch.from_arrays(
                 [pa.array(ids, kind), pa.array(number, pa.int32()), pa.array(start, pa.int64()),
-                 pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(tokens, pa.binary())],
+                 pa.array([len(t) // 4 for t in tokens], pa.int64()), pa.array(map(narrow, tokens), pa.binary())],
                 [id_col, "piece", "start", "length", "tokens"])
 
         for batch in batches:
@@ -126,15 +130,15 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, offset
 
 
-def pack(pieces: DataFrame, capacity: int, length_col: str = "length") -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, length_col: str = "length", lot_pieces: int = LOT_PIECES) -> DataFrame:
     """``pieces`` with the ``sequence_id`` each goes to and its gapless ``offset`` there.
 
     Every length must lie between 1 and ``capacity``. The pieces are written once to the
-    shared work folder, then packed in lots of about ``LOT_PIECES``, dealt evenly whatever
-    their keys. Columns named ``sequence_id`` or ``offset`` are replaced."""
+    shared work folder, then packed in lots of about ``lot_pieces``, dealt evenly whatever
+    their keys. A lot is held in memory: choose smaller ones where the pieces carry tokens. Columns named ``sequence_id`` or ``offset`` are replaced."""
     pieces = pieces.drop("sequence_id", "offset")
     table = materialize(pieces.withColumn("lot_", F.monotonically_increasing_id()), "pieces")
-    lots = max(1, math.ceil(table.count() / LOT_PIECES))
+    lots = max(1, math.ceil(table.count() / lot_pieces))
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
 
     def fill(lot: pd.DataFrame) -> pd.DataFrame:
