@@ -34,9 +34,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of at most 2048 tokens: each piece with its tokens and its place."""
-    pieces = packing.token_pieces(docs, jobs.word_tokenizer(), jobs.CAPACITY)
-    return packing.pack(pieces, jobs.CAPACITY)
+    """Training sequences of at most 2048 tokens: each piece with its tokens (16-bit
+    ids) and its place."""
+    pieces = packing.token_pieces(docs, jobs.word_tokenizer(), jobs.CAPACITY, id_bytes=2)
+    return packing.pack(pieces, jobs.CAPACITY, lot_pieces=10_000)
 
 
 STAGES = [
