@@ -13,8 +13,6 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from stratocast.config import BASELINE_BROADCAST_ROWS
-from stratocast.operators.joins import bounded_broadcast
 from stratocast.plans import stages
 from stratocast.plans.workspace import apply_settings, materialize
 from stratocast.operators.profiles import anomaly_baseline
@@ -106,7 +104,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
                                     starting=args.starting, trigger=trigger)]
     else:
         snapshot = materialize(anomaly_baseline(stages.read_enriched(spark, args.enriched)), "baseline")
-        baseline = bounded_broadcast(snapshot, BASELINE_BROADCAST_ROWS)
+        baseline = snapshot
         graded = jobs.graded_topic_stream(spark, args.source, starting=args.starting)
         queries = jobs.run_anomalies(spark, graded, baseline, args.sink, args.path, args.checkpoint,
                                      trigger=trigger)

@@ -67,6 +67,3 @@ FEED_SIZE = 50
 SERIES_SIZE = 20
 # A reading arriving more than this many seconds after its event time is late.
 LATE_AFTER_SECONDS = 600
-# Baselines up to this many rows (twelve months of about 83,000 cities, some tens of
-# megabytes) are broadcast to the readings; larger ones are joined by a shuffle.
-BASELINE_BROADCAST_ROWS = 1_000_000

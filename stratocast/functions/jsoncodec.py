@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_unparsed"
-
 # Timestamps in outgoing messages: ISO 8601 with milliseconds and a UTC offset
 # (2026-10-01T00:15:00.000Z); dates as yyyy-MM-dd.
 MESSAGE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
@@ -15,11 +13,15 @@ MESSAGE_DATE_FORMAT = "yyyy-MM-dd"
 
 
 def _parse(value: Column, fields: tuple[str, ...]) -> Column:
-    schema = T.StructType(
-        [T.StructField(n, T.StringType(), True) for n in fields]
-        + [T.StructField(_CORRUPT, T.StringType(), True)]
-    )
-    return F.from_json(value, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    """The text as the only element of a JSON array of objects. Text that goes on after its
+    object then breaks the array, which a bare object would not show."""
+    schema = T.ArrayType(T.StructType([T.StructField(n, T.StringType(), True) for n in fields]))
+    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), schema,
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def _only(parsed: Column) -> Column:
+    return F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0)))
 
 
 def decode_json_object(value: Column | str, fields: tuple[str, ...]) -> Column:
@@ -34,9 +36,7 @@ def decode_json_object(value: Column | str, fields: tuple[str, ...]) -> Column:
     repeating this expression, so the text is parsed once per row.
     """
     v = F.col(value) if isinstance(value, str) else value
-    parsed = _parse(v, fields)
-    is_object = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
-    return F.when(is_object, parsed)
+    return _only(_parse(v, fields))
 
 
 def with_json_object(df: DataFrame, value: str, fields: tuple[str, ...], name: str) -> DataFrame:
@@ -50,8 +50,7 @@ def with_json_object(df: DataFrame, value: str, fields: tuple[str, ...], name: s
     exactly one row per input row, a NULL element included.
     """
     parsed = df.select("*", F.explode(F.array(_parse(F.col(value).cast("string"), fields))).alias(name))
-    p = F.col(name)
-    return parsed.withColumn(name, F.when(p.isNotNull() & p.getField(_CORRUPT).isNull(), p))
+    return parsed.withColumn(name, _only(F.col(name)))
 
 
 def to_json_message(*cols: Column | str, keep_nulls: bool = False) -> Column:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 # with an optional fraction, and an optional trailing Z. Groups: year, month, day,
 # hour, minute, second, first six fraction digits.
 EVENT_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6})\d*)?)?Z?$"
+    r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6})\d*)?)?Z?\z"
 )
 # Accepted history dates: exactly yyyy-MM-dd.
-DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DAY_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

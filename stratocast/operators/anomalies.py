@@ -19,8 +19,8 @@ def attach_baseline(graded: DataFrame, baseline: DataFrame) -> DataFrame:
     event_time). Matching is exact and case-sensitive and a NULL key never matches, so
     unmatched readings keep NULL baseline values.
 
-    The baseline has at most twelve rows per city; pass it through
-    ``joins.bounded_broadcast`` to avoid shuffling the readings. All baseline columns
+    The baseline has at most twelve rows per city. Pass it as a stored table, whose file
+    size lets Spark broadcast it instead of shuffling the readings. All baseline columns
     are attached (at least temp_mean, wind_mean, wind_std, alert_probability).
     """
     with_month = graded.withColumn("month", calendar_month("event_time"))

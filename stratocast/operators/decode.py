@@ -13,11 +13,15 @@ from stratocast.schemas import (
 )
 
 
+# Measures and coordinates: plain decimal text, as JSON writes numbers.
+NUMBER = r"^-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?\z"
+
+
 def _typed_fields(parsed, fields, numeric):
     out = []
     for name in fields:
         c = parsed.getField(name)
-        out.append((c.try_cast("double") if name in numeric else c).alias(name))
+        out.append((F.when(c.rlike(NUMBER), c.try_cast("double")) if name in numeric else c).alias(name))
     return out
 
 

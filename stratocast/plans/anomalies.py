@@ -4,10 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratocast.config import BASELINE_BROADCAST_ROWS
 from stratocast.operators import anomalies, feeds, quality
 from stratocast.operators.encode import anomaly_messages
-from stratocast.operators.joins import bounded_broadcast
 from stratocast.operators.profiles import anomaly_baseline
 from stratocast.plans import inputs
 from stratocast.plans.history import enriched_profile
@@ -25,9 +23,8 @@ CLASSIFIED_COLUMNS = (
 
 def baseline(spark: SparkSession, root: str, basis: str = "profile") -> DataFrame:
     """The anomaly baseline of the history under ``root``, computed once into the
-    shared checkpoint folder and broadcast when its row count is within bounds."""
-    b = materialize(anomaly_baseline(enriched_profile(spark, root, basis)), "baseline")
-    return bounded_broadcast(b, BASELINE_BROADCAST_ROWS)
+    shared checkpoint folder. Spark broadcasts it by its file size."""
+    return materialize(anomaly_baseline(enriched_profile(spark, root, basis)), "baseline")
 
 
 def classified(spark: SparkSession, root: str, basis: str = "profile",

@@ -13,16 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratocast.config import BASELINE_BROADCAST_ROWS, WindowSpec
+from stratocast.config import WindowSpec
 from stratocast.operators.decode import decode_graded_messages
-from stratocast.operators.joins import bounded_broadcast
 from stratocast.operators.profiles import anomaly_baseline
 from stratocast.plans import inputs
 from stratocast.plans.history import enriched_profile, write_enriched
 from stratocast.plans.sqlparts import ENRICHED_CTE, GRADED_CTE, classified_cte
 from stratocast.plans.workspace import materialize, use_utc, work_path
 from stratocast.schemas import ANOMALY_ARCHIVE, ENRICHED_PROFILE, GRADED_READING, WINDOW_STATS
-from stratocast.sinks.topics import replay
+from stratocast.sinks.topics import arrival_ranges, replay
 from stratocast.sources.tables import read_table
 from stratocast.sources.topics import read_topic
 from stratocast.streaming import drills
@@ -33,8 +32,8 @@ from stratocast.streaming.jobs import (
 
 GRADED_COLUMNS = tuple(f.name for f in GRADED_READING.fields)
 WINDOW_COLUMNS = tuple(f.name for f in WINDOW_STATS.fields)
-# Segments of a replayed topic, and micro-batches run before a drill's stop.
-REPLAY_SEGMENTS = 8
+# Arrival-time ranges of a replayed topic, and micro-batches run before a drill's stop.
+REPLAY_RANGES = 8
 BATCHES_BEFORE_STOP = 3
 
 
@@ -42,10 +41,13 @@ def _live_topic(root: str) -> str:
     return f"{root}/weather_messages.parquet"
 
 
-def _replayed(spark: SparkSession, root: str, work: str) -> str:
+def _replayed(spark: SparkSession, root: str, work: str) -> tuple[str, int]:
+    """The live topic replayed in arrival order, and the files a micro-batch takes so that
+    a stream sees it in several."""
     topic = f"{work}/live"
-    replay(inputs.live_records(spark, root), topic, REPLAY_SEGMENTS)
-    return topic
+    for part in arrival_ranges(inputs.live_records(spark, root), REPLAY_RANGES):
+        replay(part, topic)
+    return topic, -(-len(spark.read.parquet(topic).inputFiles()) // REPLAY_RANGES)
 
 
 def archive_readings_job(spark: SparkSession, root: str) -> DataFrame:
@@ -65,13 +67,14 @@ SELECT msg_offset, NULLIF(city, '') AS city, NULLIF(country, '') AS country, lat
 FROM graded"""
 
 
-def _graded_topic(spark: SparkSession, source: str, work: str, restart: bool) -> str:
+def _graded_topic(spark: SparkSession, source: str, work: str, files_a_batch: int | None = None) -> str:
+    """Run the grading job over ``source``; with ``files_a_batch``, stop and restart it on the way."""
     topic = f"{work}/graded"
 
     def start(trigger):
         return run_grading(spark, source, topic, f"{work}/grading_checkpoint",
-                           starting="earliest", trigger=trigger, max_files_per_trigger=1)
-    if restart:
+                           starting="earliest", trigger=trigger, max_files_per_trigger=files_a_batch)
+    if files_a_batch:
         drills.stop_and_resume(start, BATCHES_BEFORE_STOP)
     else:
         drills.run_to_end(start)
@@ -84,7 +87,8 @@ def grading_restart_job(spark: SparkSession, root: str) -> DataFrame:
     graded rows the graded topic holds, decoded and keyed by source offset."""
     use_utc(spark)
     work = work_path(spark, "grading_restart")
-    topic = _graded_topic(spark, _replayed(spark, root, work), work, restart=True)
+    source, files = _replayed(spark, root, work)
+    topic = _graded_topic(spark, source, work, files)
     return decode_graded_messages(read_topic(spark, topic)).select(*GRADED_COLUMNS).distinct()
 
 
@@ -106,10 +110,10 @@ def window_stats_restart_job(spark: SparkSession, root: str) -> DataFrame:
     resume on the same checkpoint and return each window row's last emitted value."""
     use_utc(spark)
     work = work_path(spark, "window_restart")
-    topic = _replayed(spark, root, work)
+    topic, files = _replayed(spark, root, work)
     drills.stop_and_resume(lambda trigger: run_window_stats(
         spark, topic, f"{work}/checkpoint", updates_path=f"{work}/updates",
-        starting="earliest", trigger=trigger, max_files_per_trigger=1), BATCHES_BEFORE_STOP)
+        starting="earliest", trigger=trigger, max_files_per_trigger=files), BATCHES_BEFORE_STOP)
     updates = spark.read.parquet(f"{work}/updates")
     return latest_updates(updates, ("window_start", "window_end", "latitude", "longitude")).select(
         *WINDOW_COLUMNS)
@@ -129,27 +133,29 @@ FROM _win GROUP BY ALL"""
 
 def window_stats_watermarked_job(spark: SparkSession, root: str) -> DataFrame:
     """The window job with a ten-minute watermark over the topic replayed in arrival
-    order: closed windows only, readings later than the watermark dropped."""
+    order, each range of arrival time drained before the next one is written: closed windows
+    only, readings later than the watermark dropped. Repeated runs give the same windows."""
     use_utc(spark)
     work = work_path(spark, "window_watermarked")
-    topic = _replayed(spark, root, work)
-    drills.run_to_end(lambda trigger: run_window_stats(
-        spark, topic, f"{work}/checkpoint", window=WindowSpec(), watermark="10 minutes",
-        output_path=f"{work}/windows", starting="earliest", trigger=trigger,
-        max_files_per_trigger=1))
+    topic = f"{work}/live"
+    for part in arrival_ranges(inputs.live_records(spark, root), REPLAY_RANGES):
+        replay(part, topic)
+        drills.run_to_end(lambda trigger: run_window_stats(
+            spark, topic, f"{work}/checkpoint", window=WindowSpec(), watermark="10 minutes",
+            output_path=f"{work}/windows", starting="earliest", trigger=trigger))
     return read_table(spark, f"{work}/windows", WINDOW_STATS).select(*WINDOW_COLUMNS)
 
 
 def _baseline_snapshot(spark: SparkSession, table: str, version: int) -> DataFrame:
     b = anomaly_baseline(read_table(spark, table, ENRICHED_PROFILE))
     snap = materialize(b.withColumn("baseline_version", F.lit(version)), "baseline")
-    return bounded_broadcast(snap, BASELINE_BROADCAST_ROWS)
+    return snap
 
 
 def _run_anomaly_chain(spark: SparkSession, root: str) -> str:
     """Run the live chain of jobs end to end into a fresh work folder and return it."""
     work = work_path(spark, "anomaly_chain")
-    graded_topic = _graded_topic(spark, _live_topic(root), work, restart=False)
+    graded_topic = _graded_topic(spark, _live_topic(root), work)
     enriched = f"{work}/enriched"
     write_enriched(spark, enriched_profile(spark, root, "profile"), enriched)
     baseline = _baseline_snapshot(spark, enriched, 1).drop("baseline_version")
@@ -192,13 +198,13 @@ def anomaly_job_restart_job(spark: SparkSession, root: str) -> DataFrame:
     file archive must hold every anomaly exactly once; returns it read back."""
     use_utc(spark)
     work = work_path(spark, "anomaly_restart")
-    topic = _replayed(spark, root, work)
+    topic, files = _replayed(spark, root, work)
     enriched = f"{work}/enriched"
     write_enriched(spark, enriched_profile(spark, root, "profile"), enriched)
     baseline = _baseline_snapshot(spark, enriched, 1).drop("baseline_version")
 
     def start(trigger):
-        graded = graded_stream(spark, topic, starting="earliest", max_files_per_trigger=1)
+        graded = graded_stream(spark, topic, starting="earliest", max_files_per_trigger=files)
         return run_anomalies(spark, graded, baseline, f"{work}/anomaly_topic", f"{work}/anomalies",
                              f"{work}/checkpoints", trigger=trigger)
     drills.stop_and_resume(start, BATCHES_BEFORE_STOP)
@@ -210,28 +216,31 @@ ANOMALY_JOB_RESTART_SQL = ARCHIVE_ANOMALIES_SQL
 
 
 def reload_baseline_job(spark: SparkSession, root: str) -> DataFrame:
-    """Baseline reload: the anomaly job starts on the profile-basis enriched table,
-    is stopped after a few micro-batches, the enrichment job replaces the table with
+    """Baseline reload: the anomaly job runs on the profile-basis enriched table over
+    the first half of the topic's arrival time, the enrichment job replaces the table with
     the daily-basis profile, and the job is restarted on its checkpoint, adopting the
-    new baseline for the rest of the topic. Returns the anomaly archive with the
+    new baseline for the second half. Returns the anomaly archive with the
     version of the baseline each anomaly was judged against."""
     use_utc(spark)
     work = work_path(spark, "reload_baseline")
-    topic = _replayed(spark, root, work)
+    topic = f"{work}/live"
+    earlier, later = arrival_ranges(inputs.live_records(spark, root), 2)
     enriched = f"{work}/enriched"
     keep = ("msg_offset", "baseline_version")
 
     def job(baseline: DataFrame):
         def start(trigger):
-            graded = graded_stream(spark, topic, starting="earliest", max_files_per_trigger=1)
+            graded = graded_stream(spark, topic, starting="earliest")
             return run_anomalies(spark, graded, baseline, f"{work}/anomaly_topic",
                                  f"{work}/anomalies", f"{work}/checkpoints",
                                  trigger=trigger, keep=keep)
         return start
 
     write_enriched(spark, enriched_profile(spark, root, "profile"), enriched)
-    drills.stop_after(job(_baseline_snapshot(spark, enriched, 1))(None), BATCHES_BEFORE_STOP)
+    replay(earlier, topic)
+    drills.run_to_end(job(_baseline_snapshot(spark, enriched, 1)))
     write_enriched(spark, enriched_profile(spark, root, "daily"), enriched)
+    replay(later, topic)
     drills.run_to_end(job(_baseline_snapshot(spark, enriched, 2)))
     schema = T.StructType(ANOMALY_ARCHIVE.fields + [T.StructField("baseline_version", T.IntegerType())])
     return read_table(spark, f"{work}/anomalies", schema).select(*[f.name for f in schema.fields])

@@ -53,11 +53,19 @@ def publish_stream(df: DataFrame, sink: KafkaTopic | str, checkpoint: str,
     return w.format("parquet").option("path", sink).start()
 
 
-def replay(records: DataFrame, path: str, segments: int,
-           order: tuple[str, ...] = ("msg_time", "msg_offset")) -> None:
-    """Copy topic records, offsets and arrival times kept, into a file topic of
-    ``segments`` files, each holding a contiguous range of arrival order. A stream
-    reading one file per trigger then replays the topic in order, batch by batch
-    (backfills, recovery drills)."""
-    (records.repartitionByRange(segments, *[F.col(c) for c in order])
-     .sortWithinPartitions(*order).write.mode("append").parquet(path))
+def arrival_ranges(records: DataFrame, ranges: int) -> list[DataFrame]:
+    """Topic records cut into consecutive ranges of arrival time, equally long."""
+    span = records.agg(F.min(F.unix_micros("msg_time")), F.max(F.unix_micros("msg_time"))).first()
+    if span[0] is None:
+        return []
+    step = (span[1] - span[0]) // ranges + 1
+    arrived = lambda k: F.timestamp_micros(F.lit(span[0] + k * step))
+    return [records.where((F.col("msg_time") >= arrived(k)) & (F.col("msg_time") < arrived(k + 1)))
+            for k in range(ranges)]
+
+
+def replay(records: DataFrame, path: str) -> None:
+    """Append topic records, offsets and arrival times kept, to a file topic, in as many
+    files as the records need. A stream reads files in the order they were written, so
+    ranges of arrival time replayed one after the other reach it in that order."""
+    records.write.mode("append").parquet(path)

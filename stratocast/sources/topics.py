@@ -49,24 +49,11 @@ def _file_reader(reader, path: str):
     return reader, path
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's
-    default parallelism) when its files yield fewer splits, e.g. a topic export stored
-    as one row group. A large input already has many splits and is returned as is, so
-    the extra shuffle only happens when the input is small."""
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target) if splits < target else df
-
-
-def read_topic(spark: SparkSession, source: KafkaTopic | str) -> DataFrame:
+def read_topic(spark: SparkSession, source: KafkaTopic | str, spread: int | None = None) -> DataFrame:
     """Read a whole topic once, earliest to latest, as a batch DataFrame. No offsets
-    are stored, so reading again returns every record again. A file topic with fewer
-    splits than the cluster has cores is spread over them (see ``spread``)."""
+    are stored, so reading again returns every record again. ``spread`` deals the records
+    of a file topic to so many partitions, which shuffles them all: use it for a small topic
+    stored as a single row group."""
     if isinstance(source, KafkaTopic):
         df = (spark.read.format("kafka")
               .option("kafka.bootstrap.servers", source.servers)
@@ -74,7 +61,8 @@ def read_topic(spark: SparkSession, source: KafkaTopic | str) -> DataFrame:
               .option("startingOffsets", "earliest").option("endingOffsets", "latest")
               .options(**source.options).load())
         return _from_kafka(df)
-    return spread(spark.read.schema(FILE_TOPIC_SCHEMA).parquet(source))
+    df = spark.read.schema(FILE_TOPIC_SCHEMA).parquet(source)
+    return df.repartition(spread) if spread else df
 
 
 def read_topic_stream(spark: SparkSession, source: KafkaTopic | str,

@@ -111,3 +111,18 @@ def test_alert_flags(spark):
     flags = {r.msg_offset: (r.wind_alert, r.heat_alert)
              for r in with_alert_flags(grade_readings(df)).collect()}
     assert flags == {1: (0, 1), 2: (1, 0), 3: (1, 1)}
+
+
+@pytest.mark.parametrize("value", ['{"city": "A"} trailing', '{"city": "A"}}', "{'city': 'A'}", "NaN", "[]", "", "1",
+                                   '{"city": "A"},{"city": "B"}', '[{"city": "A"}]'])
+def test_broken_json_gives_no_reading(spark, value):
+    # Deliberately malformed topic values, made up for this test.
+    rows = spark.createDataFrame([(1, value)], "msg_offset long, value string")
+    assert decode_readings(rows, keep=("msg_offset",)).first().city is None
+
+
+def test_numbers_and_times_accept_no_extra_text(spark):
+    # Made-up values that look almost right.
+    value = '{"city": "A", "temperature": "NaN", "windspeed": "1d", "latitude": "-4.5", "time": "2024-01-15T12:15\\n"}'
+    row = decode_readings(spark.createDataFrame([(1, value)], "msg_offset long, value string"), keep=("msg_offset",)).first()
+    assert (row.city, row.temperature, row.windspeed, row.latitude, row.event_time) == ("A", None, None, -4.5, None)
