@@ -129,7 +129,8 @@ def fingerprint_edits(docs: DataFrame, low: float = 0.001, high: float = 0.05, i
     hits = (texts.withColumn("term_", F.explode(F.concat(F.array(nothing), listed))).select(*keys, "term_.side", "term_.term")
             .join(F.broadcast(band.withColumn("kept_", F.lit(True))), "term", "left").where("kept_ or term is null"))
     # Short hashes are enough to tell a document's own terms apart, and shuffle less.
-    of = lambda side: F.sort_array(F.collect_set(F.when(F.col("side") == side, F.hash("term"))))
+    of = lambda side: F.sort_array(F.collect_set(
+        F.when((F.col("side") == side) & F.col("term").isNotNull(), F.hash("term"))))
     marked = (hits.groupBy(*keys).agg(of(0).alias("a_"), of(1).alias("b_"), F.count_if(F.col("term").isNull()).alias("rows_"))
               .select("*", level_density(F.col("a_")).alias("m_"), level_density(F.col("b_")).alias("n_")))
     printed = materialize(marked.select(*keys, "rows_", fingerprint("a_", "m_").alias("fingerprint"),

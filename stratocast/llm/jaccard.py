@@ -120,7 +120,7 @@ def _shingle_counts(rows: DataFrame, words: int) -> np.ndarray:
     parts = (rows.select("text").mapInArrow(count, "chunk int, counts binary")
              .withColumn("lane", F.spark_partition_id()))
     while True:
-        lanes = math.ceil(lanes / FAN_IN)
+        lanes = max(1, math.ceil(lanes / FAN_IN))
         parts = (parts.withColumn("lane", F.pmod("lane", F.lit(lanes))).groupBy("chunk", "lane")
                  .applyInPandas(add, "chunk int, lane int, counts binary"))
         if lanes == 1:

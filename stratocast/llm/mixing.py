@@ -46,7 +46,8 @@ def mixed(docs: DataFrame, tokens: Column, max_repeats: float | None = 2.0, entr
 
     A missing source is a source of its own; a missing or repeated id is no problem, and
     equal rows are drawn alike. An empty table gives an empty mixture. Columns of ``docs``
-    named like a new one are replaced. No document text is shuffled."""
+    named like a new one are replaced. Document texts are not shuffled while the table of
+    sources is small enough for Spark to broadcast."""
     own = [c for c in docs.columns if c not in ("n_tokens", "pass", "block", "place")]
     draw = F.xxhash64(F.lit(seed), F.col(id_col), *[F.col(c) for c in own if c not in (id_col, source_col)])
     rows = (docs.withColumn("n_tokens", tokens).select(*own, "n_tokens", draw.alias("draw_"))
@@ -87,8 +88,9 @@ def _plan(ranges: DataFrame, max_repeats: float | None, entropy: float | None, b
             .join(plan.withColumnRenamed("source_", "key_"), F.col("source_").eqNullSafe(F.col("key_")))
             .where(F.col("sum_") <= (F.col("repeats_") - F.col("passes_")) * F.col("tokens_"))
             .groupBy("key_").agg((F.max("range_") + 1).alias("cut_")))
-    return (plan.join(cuts, F.col("source_").eqNullSafe(F.col("key_")), "left")
-            .select("source_", "repeats_", "passes_", "total_", F.coalesce("cut_", F.lit(0)).alias("cut_")))
+    # Stored, so that Spark knows how small it is and need not shuffle the documents.
+    return materialize(plan.join(cuts, F.col("source_").eqNullSafe(F.col("key_")), "left")
+                       .select("source_", "repeats_", "passes_", "total_", F.coalesce("cut_", F.lit(0)).alias("cut_")), "plan")
 
 
 def exponent(sources: DataFrame, max_repeats: float | None, entropy: float | None) -> float:

@@ -27,7 +27,7 @@ FEATURES = 1024
 # Words a text needs for its marks and capitals to say anything.
 FEWEST_WORDS = 20
 # Word shapes a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 JUNK, CLEAN, SILENT = 1, -1, 0
 
 # The labellers: from which share of a text's words on each sees junk, and up to which share

@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 # Word hashes a worker remembers before it starts afresh; about 120 bytes each.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 class _WordHashes(dict):

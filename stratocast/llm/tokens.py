@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Chunks a worker remembers before it starts afresh; about 150 bytes each.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 300_000
 
 # The character that a byte-level vocabulary writes for each byte: printable Latin-1 bytes
 # stand for themselves, the others follow from code point 256 on.
