@@ -29,6 +29,9 @@ FEWEST_WORDS = 20
 # Word shapes a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
 JUNK, CLEAN, SILENT = 1, -1, 0
+# Probability of junk from which a text is rejected. Texts that repeat one word get lower
+# scores than other junk, while clean prose stays far below this.
+REJECT_FROM = 0.25
 
 # The labellers: from which share of a text's words on each sees junk, and up to which share
 # clean text. Sentence ends work the other way round: junk has none.
@@ -189,7 +192,7 @@ def junk(text: Column, model: Scorer) -> Column:
     return score(F.coalesce(text, F.lit("")))
 
 
-def classify(docs: DataFrame, model: Scorer | None = None, limit: float = 0.5,
+def classify(docs: DataFrame, model: Scorer | None = None, limit: float = REJECT_FROM,
              text_col: str = "text") -> DataFrame:
     """``docs`` with ``junk`` (probability of being junk) and ``keep`` (below ``limit``).
     Without a ``model`` one is fitted on ``docs`` first.
