@@ -45,10 +45,12 @@ def _parser() -> argparse.ArgumentParser:
     s = streaming("grade", "live grading job: live topic -> graded topic")
     s.add_argument("--sink", required=True, type=endpoint)
     s = streaming("windows", "stateful sliding-window statistics")
+    s.add_argument("--graded", action="store_true", help="the source is the graded topic")
     s.add_argument("--updates", help="table of changed rows per micro-batch (default: console)")
     s.add_argument("--watermark", help="e.g. '10 minutes'; emits closed windows only")
     s.add_argument("--output", help="window table when a watermark is set")
     s = streaming("archive", "archive every graded reading by country and city")
+    s.add_argument("--graded", action="store_true", help="the source is the graded topic")
     s.add_argument("--path", required=True)
     s = streaming("anomalies", "graded topic + enriched profile -> anomaly topic and files")
     s.add_argument("--enriched", required=True, help="enriched profile table")
@@ -98,10 +100,11 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
         queries = [jobs.run_window_stats(spark, args.source, args.checkpoint, updates_path=args.updates,
                                          watermark=args.watermark, output_path=args.output,
                                          starting=args.starting, trigger=trigger,
-                                         console=not args.updates and not args.watermark)]
+                                         console=not args.updates and not args.watermark,
+                                         graded_source=args.graded)]
     elif args.job == "archive":
         queries = [jobs.run_archive(spark, args.source, args.path, args.checkpoint,
-                                    starting=args.starting, trigger=trigger)]
+                                    starting=args.starting, trigger=trigger, graded_source=args.graded)]
     else:
         snapshot = materialize(anomaly_baseline(stages.read_enriched(spark, args.enriched)), "baseline")
         baseline = snapshot

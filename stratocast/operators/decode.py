@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from stratocast.functions.jsoncodec import MESSAGE_TIMESTAMP_FORMAT, with_json_object
 from stratocast.functions.timeparse import parse_day, parse_event_time
 from stratocast.schemas import (
-    GRADED_READING, HISTORY_FIELDS, HISTORY_NUMERIC, READING_FIELDS, READING_NUMERIC,
+    ANOMALY_ARCHIVE, GRADED_READING, HISTORY_FIELDS, HISTORY_NUMERIC, READING_FIELDS, READING_NUMERIC,
 )
 
 
@@ -67,7 +67,15 @@ def decode_history(records: DataFrame, keep: tuple[str, ...] = ("msg_offset",),
 def decode_graded_messages(records: DataFrame) -> DataFrame:
     """Graded topic messages -> graded readings. The message key carries the source
     offset; the value holds the nine graded fields (missing ones read as NULL)."""
-    fields = GRADED_READING.fields[1:]
+    return _decoded_messages(records, GRADED_READING.fields[1:])
+
+
+def decode_anomaly_messages(records: DataFrame) -> DataFrame:
+    """Anomaly topic messages -> the anomaly report's rows, keyed by source offset."""
+    return _decoded_messages(records, [f for f in ANOMALY_ARCHIVE.fields if f.name not in ("msg_offset", "year", "month")])
+
+
+def _decoded_messages(records: DataFrame, fields: list[T.StructField]) -> DataFrame:
     parsed = F.from_json("value", T.StructType(fields),
                          {"timestampFormat": MESSAGE_TIMESTAMP_FORMAT, "timeZone": "UTC"})
     return records.select(F.col("key").cast("bigint").alias("msg_offset"),

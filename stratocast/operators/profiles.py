@@ -134,12 +134,15 @@ def enrich_profile(profile: DataFrame, bounds: Plausibility = Plausibility(),
     Each key holds one profile row, so the sample deviations are NULL and min, max
     and quartiles equal the mean: the wind rule of the anomaly job can then never
     fire. ``enrich_profile_daily`` computes the statistics from the daily values
-    instead. Rows with a NULL key are dropped.
+    instead. Rows with a NULL key are dropped. One aggregate takes the profile's columns
+    and the statistics, so the profile is computed once.
     """
+    means = ("avg_temperature", "avg_wind_speed", "alert_probability")
     kept = plausible_profiles(profile, bounds).filter(_keys_present())
-    stats = (kept.groupBy(*PROFILE_KEYS)
-             .agg(*_spread_aggregates("avg_temperature", "avg_wind_speed", accuracy)))
-    return _unpack_quartiles(kept.join(stats, list(PROFILE_KEYS), "inner")).select(*ENRICHED_COLUMNS)
+    stats = kept.groupBy(*PROFILE_KEYS).agg(
+        F.max(F.struct(*means)).alias("_profile"),
+        *_spread_aggregates("avg_temperature", "avg_wind_speed", accuracy))
+    return _unpack_quartiles(stats.select("*", "_profile.*")).select(*ENRICHED_COLUMNS)
 
 
 def enrich_profile_daily(history: DataFrame, rule: DailyAlert = DailyAlert(),

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratocast.operators import profiles, quality
 from stratocast.operators.dedupe import earliest_copies
+from stratocast.operators.encode import records_message
 from stratocast.operators.records import climate_records
 from stratocast.plans import inputs, stages
 from stratocast.plans.sqlparts import (
     DECODED_HISTORY_CTE, ENRICHED_CTE, ENRICHED_DAILY_CTE, PROFILE_CTE,
 )
-from stratocast.plans.workspace import use_utc, work_path
+from stratocast.plans.workspace import materialize, use_utc, work_path
 from stratocast.schemas import DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE
 from stratocast.sinks.tables import replace_table
+from stratocast.sinks.topics import publish
 from stratocast.sources.tables import read_table
 from stratocast.sources.topics import read_topic
 
@@ -215,9 +217,12 @@ SELECT * FROM baseline"""
 
 
 def climate_records_job(spark: SparkSession, root: str) -> DataFrame:
-    """Hottest day, coldest day and strongest wind of the whole history, one row."""
+    """Hottest day, coldest day and strongest wind of the whole history, one row, which is
+    also published as one message to a records topic."""
     use_utc(spark)
-    return climate_records(inputs.history(spark, root))
+    records = materialize(climate_records(inputs.history(spark, root)), "records")
+    publish(records_message(records), work_path(spark, "records_topic"))
+    return records
 
 
 def _records_sql(by: str) -> str:

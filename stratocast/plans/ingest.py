@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stratocast.operators import ingest, quality
 from stratocast.plans import inputs
-from stratocast.plans.workspace import use_utc, work_path
+from stratocast.plans.workspace import materialize, use_utc, work_path
 from stratocast.sinks.topics import publish
 from stratocast.sources.topics import read_topic
 
@@ -190,10 +190,13 @@ FROM _heads h LEFT JOIN _agg a USING (request_id)"""
 
 
 def history_range_job(spark: SparkSession, root: str) -> DataFrame:
-    """Exploded archive days within the requested download range."""
+    """Exploded archive days within the requested download range, each also published as one
+    message to a history topic."""
     use_utc(spark)
     days = ingest.explode_daily(inputs.table(spark, root, "archive_responses"))
-    return ingest.history_range(days, RANGE_START, RANGE_END)
+    kept = materialize(ingest.history_range(days, RANGE_START, RANGE_END), "history_days")
+    publish(ingest.history_messages(kept), work_path(spark, "history_topic"))
+    return kept
 
 
 HISTORY_RANGE_SQL = "WITH " + _EXPLODED_CTE + r""",

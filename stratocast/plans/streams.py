@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratocast.config import WindowSpec
-from stratocast.operators.decode import decode_graded_messages
+from stratocast.operators.decode import decode_anomaly_messages, decode_graded_messages
 from stratocast.operators.profiles import anomaly_baseline
-from stratocast.plans import inputs
+from stratocast.plans import anomalies, inputs
 from stratocast.plans.history import enriched_profile, write_enriched
 from stratocast.plans.sqlparts import ENRICHED_CTE, GRADED_CTE, classified_cte
 from stratocast.plans.workspace import materialize, use_utc, work_path
@@ -26,7 +26,7 @@ from stratocast.sources.tables import read_table
 from stratocast.sources.topics import read_topic
 from stratocast.streaming import drills
 from stratocast.streaming.jobs import (
-    graded_stream, graded_topic_stream, run_anomalies, run_archive, run_grading,
+    graded_stream, graded_topic_stream, read_updates, run_anomalies, run_archive, run_grading,
     run_window_stats,
 )
 
@@ -81,6 +81,14 @@ def _graded_topic(spark: SparkSession, source: str, work: str, files_a_batch: in
     return topic
 
 
+def publish_graded_job(spark: SparkSession, root: str) -> DataFrame:
+    """Live grading job: every live record is read as a stream, graded and published to the
+    graded topic; returns what the topic then holds."""
+    use_utc(spark)
+    topic = _graded_topic(spark, _live_topic(root), work_path(spark, "grading"))
+    return decode_graded_messages(read_topic(spark, topic)).select(*GRADED_COLUMNS)
+
+
 def grading_restart_job(spark: SparkSession, root: str) -> DataFrame:
     """Recovery drill of the live grading job: stop it after a few micro-batches,
     resume on the same checkpoint until the topic is drained, and return the distinct
@@ -97,6 +105,9 @@ SELECT msg_offset, city, country, latitude, longitude, temperature, windspeed, e
        wind_alert_level, heat_alert_level FROM graded"""
 
 
+PUBLISH_GRADED_SQL = GRADING_RESTART_SQL
+
+
 def latest_updates(updates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The last emitted value of each key of an update-mode sink table (highest
     batch id), via a partial max aggregate."""
@@ -131,6 +142,36 @@ SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end, latitude, l
 FROM _win GROUP BY ALL"""
 
 
+PUBLISH_WINDOWS_SQL = WINDOW_STATS_RESTART_SQL
+
+
+def publish_windows_job(spark: SparkSession, root: str) -> DataFrame:
+    """The live chain of grading job and stateful window job: the second reads the graded
+    topic that the first publishes. Returns each window's last emitted row."""
+    use_utc(spark)
+    work = work_path(spark, "windows")
+    graded = _graded_topic(spark, _live_topic(root), work)
+    drills.run_to_end(lambda trigger: run_window_stats(
+        spark, graded, f"{work}/checkpoint", updates_path=f"{work}/updates", starting="earliest",
+        trigger=trigger, graded_source=True))
+    return latest_updates(read_updates(spark, f"{work}/updates"),
+                          ("window_start", "window_end", "latitude", "longitude")).select(*WINDOW_COLUMNS)
+
+
+def window_stats_updates_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every changed window row that the stateful window job emits, with its micro-batch. The
+    topic arrives range by range; the job is stopped after each and resumes on its checkpoint."""
+    use_utc(spark)
+    work = work_path(spark, "window_updates")
+    topic = f"{work}/live"
+    for part in arrival_ranges(inputs.live_records(spark, root), REPLAY_RANGES):
+        replay(part, topic)
+        drills.run_to_end(lambda trigger: run_window_stats(
+            spark, topic, f"{work}/checkpoint", updates_path=f"{work}/updates",
+            starting="earliest", trigger=trigger))
+    return read_updates(spark, f"{work}/updates").select("batch_id", *WINDOW_COLUMNS)
+
+
 def window_stats_watermarked_job(spark: SparkSession, root: str) -> DataFrame:
     """The window job with a ten-minute watermark over the topic replayed in arrival
     order, each range of arrival time drained before the next one is written: closed windows
@@ -185,6 +226,16 @@ def anomaly_topic_job(spark: SparkSession, root: str) -> DataFrame:
         F.col("key").cast("bigint").alias("msg_offset"), "value")
 
 
+def publish_anomalies_job(spark: SparkSession, root: str) -> DataFrame:
+    """The anomaly job's report as its topic holds it, decoded. The same run also appends
+    the anomalies to the file archive."""
+    use_utc(spark)
+    work = _run_anomaly_chain(spark, root)
+    return decode_anomaly_messages(read_topic(spark, f"{work}/anomaly_topic"))
+
+
+PUBLISH_ANOMALIES_SQL = anomalies.DETECT_ANOMALIES_SQL
+
 ARCHIVE_ANOMALIES_SQL = "WITH " + GRADED_CTE + "," + ENRICHED_CTE.lstrip() + classified_cte("baseline") + """
 SELECT msg_offset, NULLIF(city, '') AS city, NULLIF(country, '') AS country, event_time, variable,
        observed_value, expected_value, CAST(year(event_time) AS INTEGER) AS year,

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from stratocast.plans import anomalies, history, ingest, live, streams
+from stratocast.plans import anomalies, climate, history, ingest, live, streams
 from tests.conftest import data_dir
 
 TABLES = ("weather_messages", "history_messages", "places", "geocoder_responses",
@@ -18,7 +18,7 @@ STREAM_MODULES = (streams,)
 
 def _pairs():
     out = []
-    for module in (live, history, anomalies, ingest, streams):
+    for module in (live, history, climate, anomalies, ingest, streams):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 job = getattr(module, name[:-4].lower() + "_job")
