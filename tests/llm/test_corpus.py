@@ -54,6 +54,16 @@ def test_packing_is_gapless_and_tight():
     assert len(np.unique(sequence)) <= 1.01 * max(-(-lengths.sum() // 100), (lengths > 50).sum())
 
 
+def test_shingles_are_those_of_the_word_sequence():
+    texts = [*ODD, " a\tB c\x0bd  ", "x" * 200_000, "ab c " * 50_000, prose(4, 30_000)]  # longer than one piece
+    for text in texts:
+        words = (text or "").encode().lower().split()
+        want = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+        assert len(shingles.shingle_set((text or "").encode(), 4)) == len(want)
+        hashes = shingles.word_hashes((text or "").encode()).tolist()
+        assert len(set(zip(words, hashes, strict=True))) == len(set(words)) == len(set(hashes))
+
+
 def test_near_duplicates_equal_brute_force(spark):
     base = prose(5, 120).split()
     edited = [" ".join(base[:k] + ["edit"] + base[k + 1:]) for k in (10, 50, 119)]
