@@ -65,9 +65,9 @@ def flatten_current(responses: DataFrame) -> DataFrame:
     """Current-weather responses -> reading rows: temperature, windspeed, winddirection
     and time from ``current_weather`` with the *requested* location attached. Responses
     without a current_weather object give no row; coordinate-feed polls keep NULL city
-    and country."""
+    and country. A payload is parsed once: the filter does not move below the generator."""
     return (responses.select("poll_id", "city", "country", "latitude", "longitude",
-                             parse_current().alias("_cw"))
+                             F.explode(F.array(parse_current())).alias("_cw"))
             .filter(F.col("_cw").isNotNull())
             .select("poll_id", "city", "country", "latitude", "longitude",
                     *[F.col(f"_cw.{c}").try_cast("double").alias(c)
@@ -121,7 +121,7 @@ def explode_daily(responses: DataFrame) -> DataFrame:
         arr = F.coalesce(F.col(f"_d.{name}"), F.array().cast("array<string>"))
         return F.transform(F.slice(arr, 1, n), lambda v: v.try_cast("double"))
 
-    with_time = (responses.select("request_id", "city", "country", daily.alias("_d"))
+    with_time = (responses.select("request_id", "city", "country", F.explode(F.array(daily)).alias("_d"))
                  .filter(F.col("_d.time").isNotNull()))
     arrays = with_time.select(
         "request_id", "city", "country", F.col("_d.time").alias("date"),

@@ -17,7 +17,7 @@ from stratocast.plans.workspace import materialize, use_utc, work_path
 from stratocast.schemas import DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE
 from stratocast.sinks.tables import replace_table
 from stratocast.sinks.topics import publish
-from stratocast.sources.tables import read_table
+from stratocast.sources.tables import read_named_table
 from stratocast.sources.topics import read_topic
 
 HISTORY_COLUMNS = tuple(f.name for f in DECODED_HISTORY.fields)
@@ -39,7 +39,7 @@ def land_history_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     table = work_path(spark, "history")
     stages.run_history_load(spark, f"{root}/history_messages.parquet", table)
-    return read_table(spark, table, HISTORY_TABLE).select(*stages.HISTORY_COLUMNS)
+    return read_named_table(spark, table, HISTORY_TABLE).select(*stages.HISTORY_COLUMNS)
 
 
 def history_load_twice_job(spark: SparkSession, root: str) -> DataFrame:
@@ -49,7 +49,7 @@ def history_load_twice_job(spark: SparkSession, root: str) -> DataFrame:
     table = work_path(spark, "history_twice")
     for _ in range(2):
         stages.run_history_load(spark, f"{root}/history_messages.parquet", table)
-    return read_table(spark, table, HISTORY_TABLE).select(*stages.HISTORY_COLUMNS)
+    return read_named_table(spark, table, HISTORY_TABLE).select(*stages.HISTORY_COLUMNS)
 
 
 HISTORY_LOAD_TWICE_SQL = "WITH " + DECODED_HISTORY_CTE + """
@@ -171,7 +171,7 @@ def enriched_profile(spark: SparkSession, root: str, basis: str = "profile") ->
 def write_enriched(spark: SparkSession, enriched: DataFrame, path: str) -> DataFrame:
     """Replace the whole enriched table at ``path`` and return it read back."""
     replace_table(enriched, path)
-    return read_table(spark, path, ENRICHED_PROFILE).select(*profiles.ENRICHED_COLUMNS)
+    return read_named_table(spark, path, ENRICHED_PROFILE).select(*profiles.ENRICHED_COLUMNS)
 
 
 def _enrichment(spark: SparkSession, root: str, basis: str) -> DataFrame:

@@ -17,7 +17,7 @@ from stratocast.operators.records import climate_records
 from stratocast.schemas import ENRICHED_PROFILE, HISTORY_TABLE, SEASONAL_PROFILE
 from stratocast.sinks.tables import append_table, replace_table
 from stratocast.sinks.topics import publish
-from stratocast.sources.tables import read_table
+from stratocast.sources.tables import read_named_table
 from stratocast.sources.topics import KafkaTopic, read_topic
 
 HISTORY_COLUMNS = tuple(f.name for f in HISTORY_TABLE.fields)
@@ -34,7 +34,7 @@ def run_history_load(spark: SparkSession, source: KafkaTopic | str, table: str)
 
 def landed_history(spark: SparkSession, table: str) -> DataFrame:
     """The landed history table with ``day`` parsed from the raw date text."""
-    h = read_table(spark, table, HISTORY_TABLE)
+    h = read_named_table(spark, table, HISTORY_TABLE)
     return h.select(*HISTORY_COLUMNS[:3], parse_day(F.col("date")).alias("day"), *HISTORY_COLUMNS[3:])
 
 
@@ -45,7 +45,7 @@ def run_profile(spark: SparkSession, history_table: str, profile_table: str) ->
 
 
 def read_profile(spark: SparkSession, profile_table: str) -> DataFrame:
-    return read_table(spark, profile_table, SEASONAL_PROFILE).select(*profiles.PROFILE_COLUMNS)
+    return read_named_table(spark, profile_table, SEASONAL_PROFILE).select(*profiles.PROFILE_COLUMNS)
 
 
 def run_enrichment(spark: SparkSession, profile_table: str, enriched_table: str,
@@ -73,7 +73,7 @@ def run_enrichment(spark: SparkSession, profile_table: str, enriched_table: str,
 
 
 def read_enriched(spark: SparkSession, enriched_table: str) -> DataFrame:
-    return read_table(spark, enriched_table, ENRICHED_PROFILE).select(*profiles.ENRICHED_COLUMNS)
+    return read_named_table(spark, enriched_table, ENRICHED_PROFILE).select(*profiles.ENRICHED_COLUMNS)
 
 
 def run_records(spark: SparkSession, history_table: str, topic: KafkaTopic | str) -> None:

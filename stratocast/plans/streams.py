@@ -22,7 +22,7 @@ from stratocast.plans.sqlparts import ENRICHED_CTE, GRADED_CTE, classified_cte
 from stratocast.plans.workspace import materialize, use_utc, work_path
 from stratocast.schemas import ANOMALY_ARCHIVE, ENRICHED_PROFILE, GRADED_READING, WINDOW_STATS
 from stratocast.sinks.topics import arrival_ranges, replay
-from stratocast.sources.tables import read_table
+from stratocast.sources.tables import read_named_table, read_table
 from stratocast.sources.topics import read_topic
 from stratocast.streaming import drills
 from stratocast.streaming.jobs import (
@@ -188,7 +188,7 @@ def window_stats_watermarked_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _baseline_snapshot(spark: SparkSession, table: str, version: int) -> DataFrame:
-    b = anomaly_baseline(read_table(spark, table, ENRICHED_PROFILE))
+    b = anomaly_baseline(read_named_table(spark, table, ENRICHED_PROFILE))
     snap = materialize(b.withColumn("baseline_version", F.lit(version)), "baseline")
     return snap
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from stratocast.sources.tables import folder_name
+
 
 def cluster_for_write(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
     """Rebalance rows on the partition columns before a partitioned write. Each task
@@ -17,15 +19,17 @@ def cluster_for_write(df: DataFrame, by: tuple[str, ...]) -> DataFrame:
 
 def append_table(df: DataFrame, path: str, by: tuple[str, ...] = ("country", "city"),
                  fmt: str = "parquet") -> None:
-    """Append rows to a table partitioned by ``by``. Nothing is deduplicated: appending
-    the same rows twice stores them twice."""
-    (cluster_for_write(df, by).write.mode("append").partitionBy(*by).format(fmt).save(path))
+    """Append rows to a table partitioned by the text columns ``by``. Nothing is deduplicated:
+    appending the same rows twice stores them twice. ``read_named_table`` returns the exact
+    names, empty ones included."""
+    (cluster_for_write(df, by).withColumns({c: folder_name(c) for c in by}).write.mode("append").partitionBy(*by).format(fmt).save(path))
 
 
 def replace_table(df: DataFrame, path: str, by: tuple[str, ...] = ("country", "city"),
                   fmt: str = "parquet") -> None:
-    """Replace the whole table, not only the partitions present in ``df``."""
-    (cluster_for_write(df, by).write.mode("overwrite")
+    """Replace the whole table, not only the partitions present in ``df``. Names are kept as
+    by ``append_table``."""
+    (cluster_for_write(df, by).withColumns({c: folder_name(c) for c in by}).write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
      .partitionBy(*by).format(fmt).save(path))
 

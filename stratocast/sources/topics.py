@@ -31,9 +31,15 @@ class KafkaTopic:
     options: dict[str, str] = field(default_factory=dict)
 
 
+# Kafka numbers each partition on its own. The partition goes into the bits above these, so
+# that ``msg_offset`` tells all records of a topic apart; in partition 0 it is the offset.
+OFFSET_BITS = 47
+
+
 def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(
-        F.col("offset").alias("msg_offset"), F.col("partition").alias("msg_partition"),
+        (F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")).alias("msg_offset"),
+        F.col("partition").alias("msg_partition"),
         F.col("timestamp").alias("msg_time"), F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
     )

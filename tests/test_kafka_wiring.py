@@ -5,7 +5,7 @@ reader and writer options are assembled without errors of our own."""
 import pytest
 
 from stratocast.sinks.topics import publish
-from stratocast.sources.topics import KafkaTopic, read_topic, read_topic_stream
+from stratocast.sources.topics import KafkaTopic, _from_kafka, read_topic, read_topic_stream
 
 TOPIC = KafkaTopic("broker:9092", "weather_stream", {"kafka.security.protocol": "PLAINTEXT"})
 
@@ -25,3 +25,10 @@ def test_kafka_reader_and_writer_reach_the_data_source(spark):
                   lambda: publish(spark.createDataFrame([("k", "v")], "key string, value string"), TOPIC, key="key")):
         with pytest.raises(Exception, match="(?i)kafka"):
             build()
+
+
+def test_equal_offsets_of_two_partitions_stay_apart(spark):
+    records = spark.sql("""SELECT * FROM VALUES (0, 7L, 'a'), (1, 7L, 'b'), (1, 8L, 'c') AS t(partition, offset, value)""")
+    read = _from_kafka(records.selectExpr("*", "timestamp'2024-01-01' AS timestamp", "'k' AS key")).orderBy("msg_offset")
+    assert [(r.value, r.msg_partition) for r in read.collect()] == [("a", 0), ("b", 1), ("c", 1)]
+    assert read.select("msg_offset").distinct().count() == 3 and read.first().msg_offset == 7

@@ -41,3 +41,17 @@ def test_load_profile_enrich_and_publish(spark, scratch):
     # The load appends: a second load stores every record again.
     stages.run_history_load(spark, topic, f"{scratch}/history")
     assert stages.landed_history(spark, f"{scratch}/history").count() == 2 * spark.read.parquet(topic).count()
+
+
+def test_empty_and_missing_names_stay_apart(spark, scratch):
+    """Made-up cities whose names a partition folder could not hold as they are."""
+    names = ["", None, "~", "~a", "__HIVE_DEFAULT_PARTITION__", "a/b=c d", "Rome"]
+    messages = [json.dumps({"city": n, "country": "X", "date": "2020-01-05", "temp_max": k}) for k, n in enumerate(names)]
+    spark.createDataFrame([(k, m) for k, m in enumerate(messages)], "msg_offset long, value string") \
+        .write.parquet(f"{scratch}/named")
+    stages.run_history_load(spark, f"{scratch}/named", f"{scratch}/named_history")
+    landed = stages.landed_history(spark, f"{scratch}/named_history")
+    assert {r.city: r.temp_max for r in landed.collect()} == {n: float(k) for k, n in enumerate(names)}
+    assert [r.temp_max for r in landed.where("city = ''").collect()] == [0.0]
+    stages.run_profile(spark, f"{scratch}/named_history", f"{scratch}/named_profile")
+    assert {r.city for r in stages.read_profile(spark, f"{scratch}/named_profile").collect()} == set(names)
