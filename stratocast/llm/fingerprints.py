@@ -23,6 +23,8 @@ SUBSETS = 16
 DIGITS = 4
 # What a subset without any term of the document is hashed to.
 EMPTY = "0" * DIGITS
+# 64-bit words of the table that tells which terms belong to the lexicon.
+BIT_WORDS = 1 << 16
 # Most ranges of ids into which ``with_next`` deals the documents.
 RANGES = 4096
 
@@ -42,18 +44,50 @@ def lexicon(docs: DataFrame, low: float = 0.001, high: float = 0.05, text_col: s
     return found.where((F.col("count") >= max(2.0, low * n)) & (F.col("count") <= max(2.0, high * n))).select("term")
 
 
-def fingerprint(kept: str, density: str) -> Column:
-    """The fingerprint of the sorted distinct terms in column ``kept``, given column
-    ``density`` (see ``level_density``): for two levels their letter and the hashes of the
-    level's subsets. Equal term sets give equal fingerprints; no terms give an empty string."""
+def membership(band: DataFrame) -> DataFrame:
+    """One row with ``bits``: a table of 2 ** 22 bits, of which each term of the lexicon sets
+    one. It has the same size whatever the lexicon holds, and replaces a join of all terms of
+    all documents. A term outside the band finds its bit set with a probability of the
+    lexicon's size over 2 ** 22, and then counts as one of the lexicon in every text."""
+    hits = (band.select(_word(F.col("term")).alias("at"), _bit(F.col("term")).alias("bit"))
+            .select("at", F.expr("shiftleft(1L, bit)").alias("bits")))
+    blank = band.sparkSession.range(BIT_WORDS).select(F.col("id").cast("int").alias("at"), F.lit(0).cast("long").alias("bits"))
+    words = hits.unionByName(blank).groupBy("at").agg(F.bit_or("bits").alias("bits"))
+    return words.agg(F.sort_array(F.collect_list(F.struct("at", "bits")))["bits"].alias("bits"))
+
+
+def _word(term: Column) -> Column:
+    return F.pmod(term, F.lit(BIT_WORDS)).cast("int")
+
+
+def _bit(term: Column) -> Column:
+    return F.pmod(F.shiftright(term, 32), F.lit(64)).cast("int")
+
+
+def with_fingerprint(docs: DataFrame, text: Column, bits: DataFrame, name: str) -> DataFrame:
+    """``docs`` with column ``name``, the fingerprint of ``text``: for two levels their letter
+    and the hashes of the level's subsets. It depends on the text's distinct lexicon terms
+    alone; no terms give an empty string."""
     subsets = F.array(*[F.lit(k) for k in range(SUBSETS)])
 
-    def at(one_in: Column) -> Column:
-        hashes = F.transform(subsets, lambda k: F.substring(F.lpad(F.hex(F.xxhash64(
-            F.filter(kept, lambda t: F.pmod(F.hash(t, k), one_in) == 0))), 16, "0"), 1, DIGITS))
+    def drawn(found: Column | str, k: Column, one_in: Column) -> Column:
+        return F.filter(found, lambda t: F.pmod(F.hash(t, k), one_in) == 0)
+
+    def printed(lists: str, one_in: Column) -> Column:
+        hashes = F.transform(lists, lambda found: F.substring(F.lpad(F.hex(F.xxhash64(found)), 16, "0"), 1, DIGITS))
         return F.concat(F.char(F.lit(97) + F.log2(one_in.cast("double")).cast("int")), F.array_join(hashes, ""))
 
-    return F.when(F.size(kept) > 0, F.concat(at(F.col(density)), at(F.col(density) * 2))).otherwise("")
+    one_in = F.col("density_")
+    kept = F.filter("terms_", lambda t: F.getbit(F.get("bits_", _word(t)), _bit(t)) == 1)
+    return (docs.withColumns({"terms_": terms(text), "bits_": bits.scalar()})
+            .withColumn("kept_", F.sort_array(kept)).drop("terms_", "bits_")
+            .withColumn("density_", level_density(F.col("kept_")))
+            .withColumn("first_", F.transform(subsets, lambda k: drawn("kept_", k, one_in)))
+            # Every second term of a subset, by the same hash, makes the next level's.
+            .withColumn("second_", F.transform("first_", lambda found, k: drawn(found, k, one_in * 2)))
+            .withColumn(name, F.when(F.size("kept_") > 0, F.concat(printed("first_", one_in), printed("second_", one_in * 2)))
+                        .otherwise(""))
+            .drop("kept_", "density_", "first_", "second_"))
 
 
 def level_density(kept: Column) -> Column:
@@ -81,8 +115,8 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` (two columns) with ``next_text``, the text of the document that follows in
-    ascending id; after the last comes the first. The texts are shuffled once, dealt by
+    """``docs`` with ``next_text`` and ``next_fingerprint``, those of the document that follows
+    in ascending id; after the last comes the first. The texts are shuffled once, dealt by
     ranges of ids; each range also gets the first document of the range after it."""
     bounds = docs.agg(F.min(id_col).alias("low"), F.max(id_col).alias("high"), F.count("*").alias("n")).first()
     low, high = bounds["low"] or 0, bounds["high"] or 0
@@ -98,8 +132,9 @@ def with_next(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
                  F.struct(F.lit(0).alias("guest"), own.alias("range")),
                  F.when(F.col("before_").isNotNull(), F.struct(F.lit(1).alias("guest"), F.col("before_").alias("range"))))))))
     following = Window.partitionBy("dealt_.range").orderBy("dealt_.guest", id_col, text_col)
-    return (dealt.withColumn("next_text", F.lead(text_col).over(following))
-            .where("dealt_.guest = 0").select(id_col, text_col, "next_text"))
+    return (dealt.withColumns({"next_text": F.lead(text_col).over(following),
+                               "next_fingerprint": F.lead("fingerprint").over(following)})
+            .where("dealt_.guest = 0").select(*docs.columns, "next_text", "next_fingerprint"))
 
 
 def fingerprint_edits(docs: DataFrame, low: float = 0.001, high: float = 0.05, id_col: str = "doc_id",
@@ -113,31 +148,13 @@ def fingerprint_edits(docs: DataFrame, low: float = 0.001, high: float = 0.05, i
     is empty. Repeated ids follow each other in the order of their texts. Other columns are
     not read."""
     docs = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text_"))
-    band = materialize(lexicon(docs, low, high, "text_"), "lexicon")
+    bits = materialize(membership(lexicon(docs, low, high, "text_")), "lexicon")
     n = F.char_length("text_")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text_", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    texts = with_next(docs, id_col, "text_").select(
-        id_col, n.cast("long").alias("n_chars"), F.sha2("text_", 256).alias("own_"),
-        F.sha2("next_text", 256).alias("next_"), F.sha2(edited, 256).alias("edited_sha256"),
-        F.array(terms(F.col("text_")), terms(edited)).alias("terms_"))
-    # One row per term and text, and one without a term so that no document is lost.
-    listed = F.flatten(F.transform("terms_", lambda found, side: F.transform(
-        found, lambda t: F.struct(side.alias("side"), t.alias("term")))))
-    nothing = F.struct(F.lit(0).alias("side"), F.lit(None).cast("long").alias("term"))
-    keys = [id_col, "n_chars", "own_", "next_", "edited_sha256"]
-    hits = (texts.withColumn("term_", F.explode(F.concat(F.array(nothing), listed))).select(*keys, "term_.side", "term_.term")
-            .join(F.broadcast(band.withColumn("kept_", F.lit(True))), "term", "left").where("kept_ or term is null"))
-    # Short hashes are enough to tell a document's own terms apart, and shuffle less.
-    of = lambda side: F.sort_array(F.collect_set(
-        F.when((F.col("side") == side) & F.col("term").isNotNull(), F.hash("term"))))
-    marked = (hits.groupBy(*keys).agg(of(0).alias("a_"), of(1).alias("b_"), F.count_if(F.col("term").isNull()).alias("rows_"))
-              .select("*", level_density(F.col("a_")).alias("m_"), level_density(F.col("b_")).alias("n_")))
-    printed = materialize(marked.select(*keys, "rows_", fingerprint("a_", "m_").alias("fingerprint"),
-                                        fingerprint("b_", "n_").alias("edited_fingerprint")), "fingerprints")
-    following = printed.groupBy(F.col("own_").alias("next_")).agg(F.first("fingerprint").alias("next_fingerprint_"))
-    return (printed.withColumn("row_", F.explode(F.sequence(F.lit(1), F.col("rows_").cast("int"))))
-            .join(following, "next_")
-            .select(id_col, "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+    followed = with_next(with_fingerprint(docs, F.col("text_"), bits, "fingerprint"), id_col, "text_")
+    texts = followed.select(id_col, n.cast("long").alias("n_chars"), edited.alias("edited_"), "fingerprint", "next_fingerprint")
+    return (with_fingerprint(texts, F.col("edited_"), bits, "edited_fingerprint")
+            .select(id_col, "n_chars", F.sha2("edited_", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                    likeness(F.col("fingerprint"), F.col("next_fingerprint_")).alias("near_next")))
+                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
