@@ -1,7 +1,8 @@
 """I-Match document fingerprints.
 
 A document's terms are kept if they are neither common nor rare in the corpus: inside a band
-of document frequency. The distinct kept terms, sorted, are hashed once for each of several
+of document frequency. Copies of a text count once there, so that a much repeated text keeps its
+terms. A text without any term in the band keeps all its terms. The distinct kept terms, sorted, are hashed once for each of several
 randomised subsets of that lexicon. An edit only changes the hashes of subsets that hold an
 edited term, so the share of equal hashes tells how much two documents have in common.
 
@@ -36,11 +37,12 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, low: float = 0.001, high: float = 0.05, text_col: str = "text") -> DataFrame:
-    """The terms (column ``term``) that between ``low`` and ``high`` of all documents hold,
-    and more than one. Where documents hold d distinct terms on average, there can be at most
+    """The terms (column ``term``) that between ``low`` and ``high`` of all distinct texts hold,
+    and more than one. Where texts hold d distinct terms on average, there can be at most
     d / ``low`` of them, however large the corpus is."""
-    n = docs.count()
-    found = docs.select(F.explode(terms(F.col(text_col))).alias("term")).groupBy("term").count()
+    text = F.col(text_col)
+    n = docs.select(F.xxhash64(text), F.hash(text)).distinct().count()
+    found = docs.select(text).distinct().select(F.explode(terms(text)).alias("term")).groupBy("term").count()
     return found.where((F.col("count") >= max(2.0, low * n)) & (F.col("count") <= max(2.0, high * n))).select("term")
 
 
@@ -67,7 +69,7 @@ def _bit(term: Column) -> Column:
 def with_fingerprint(docs: DataFrame, text: Column, bits: DataFrame, name: str) -> DataFrame:
     """``docs`` with column ``name``, the fingerprint of ``text``: for two levels their letter
     and the hashes of the level's subsets. It depends on the text's distinct lexicon terms
-    alone; no terms give an empty string."""
+    alone or, where it has none, on all its terms; a text without words gives an empty string."""
     subsets = F.array(*[F.lit(k) for k in range(SUBSETS)])
 
     def drawn(found: Column | str, k: Column, one_in: Column) -> Column:
@@ -80,7 +82,8 @@ def with_fingerprint(docs: DataFrame, text: Column, bits: DataFrame, name: str)
     one_in = F.col("density_")
     kept = F.filter("terms_", lambda t: F.getbit(F.get("bits_", _word(t)), _bit(t)) == 1)
     return (docs.withColumns({"terms_": terms(text), "bits_": bits.scalar()})
-            .withColumn("kept_", F.sort_array(kept)).drop("terms_", "bits_")
+            .withColumn("kept_", kept).drop("bits_")
+            .withColumn("kept_", F.sort_array(F.when(F.size("kept_") > 0, F.col("kept_")).otherwise(F.col("terms_")))).drop("terms_")
             .withColumn("density_", level_density(F.col("kept_")))
             .withColumn("first_", F.transform(subsets, lambda k: drawn("kept_", k, one_in)))
             # Every second term of a subset, by the same hash, makes the next level's.
@@ -91,7 +94,7 @@ def with_fingerprint(docs: DataFrame, text: Column, bits: DataFrame, name: str)
 
 
 def level_density(kept: Column) -> Column:
-    """One in how many lexicon terms the subsets hold at a document's first level: half its
+    """One in how many terms the subsets hold at a document's first level: half its
     number of kept terms, rounded down to a power of two."""
     return F.pow(F.lit(2.0), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(F.size(kept), F.lit(1)).cast("double"))) - 1)).cast("int")
 

@@ -121,6 +121,20 @@ def test_fingerprints_of_equal_edited_and_other_texts(spark):
     assert np.mean([got[k].near_edited for k in range(59)]) > np.mean([got[k].near_next for k in range(59)])
 
 
+def test_copies_and_texts_outside_the_band_keep_their_fingerprints(spark):
+    texts = [" ".join(f"w{(k * 37 + j * j) % 900}" for j in range(200)) for k in range(60)]
+    copied = " ".join(f"c{j}" for j in range(100)) + " " + texts[0]
+    rare = ["only here", "nowhere else", " ... "]
+    docs = documents(spark, texts + [copied] * 40 + rare)
+    band = fingerprints.lexicon(docs, low=0.01, high=0.3)
+    alone = fingerprints.lexicon(docs.dropDuplicates(["text"]), low=0.01, high=0.3)
+    assert {r.term for r in band.collect()} == {r.term for r in alone.collect()}
+    got = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs, low=0.01, high=0.3).collect()}
+    assert len({got[k].fingerprint for k in range(60, 100)}) == 1 and got[60].fingerprint != ""
+    assert "" not in (got[100].fingerprint, got[101].fingerprint) and got[100].fingerprint != got[101].fingerprint
+    assert got[100].near_next == 0 and got[102].fingerprint == ""
+
+
 def test_address_rules(spark):
     urls = ["http://WWW.Example.NET/en/1?x", "http://a.example.net", "https://b.net/x", "no address", None, "x://example.com/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
