@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 
 # Documents the linear model is fitted on, chosen by hash; the votes count all documents.
 TRAINING_DOCS = 10_000
-# Hashed word shapes, and after them one feature for words that repeat the word before.
+# Hashed word shapes; after them come one feature for words that repeat the word before and
+# one for the added average words.
 FEATURES = 1024
-# Words a text needs for its marks and capitals to say anything.
-FEWEST_WORDS = 20
+# Words added to a text's own: on which the labellers are undecided, and average ones for the
+# linear model. The fewer words a text has, the clearer they must be to tell it from others.
+ADDED_WORDS = 3
+# Longer stretches without white space are judged as several words.
+LONGEST_WORD = 64
 # Word shapes a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 200_000
 JUNK, CLEAN, SILENT = 1, -1, 0
@@ -43,6 +47,8 @@ LABELLERS = {
     "sentence_ends": (0.004, 0.03),
     "repeats": (0.3, 0.03),  # words that repeat the word before
 }
+# The share halfway between each labeller's two limits, on which it is silent.
+UNDECIDED = np.array([sum(limits) / 2 for limits in LABELLERS.values()])
 
 
 class _Shapes(dict):
@@ -63,23 +69,34 @@ class _Shapes(dict):
 _known = _Shapes()
 
 
+def split_words(text: str) -> list[str]:
+    """The white-space separated words, those beyond ``LONGEST_WORD`` cut into several."""
+    words = text.split()
+    if words and len(max(words, key=len)) > LONGEST_WORD:
+        words = [word[k:k + LONGEST_WORD] for word in words for k in range(0, len(word), LONGEST_WORD)]
+    return words
+
+
 def signals(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The labellers' shares of a text's words, and its features: the share of each hashed
-    word shape and of repeats. Both are empty for fewer than ``FEWEST_WORDS`` words."""
-    words = text.split()
-    if len(words) < FEWEST_WORDS:
+    word shape, of repeats and of added average words. Both are empty without words."""
+    words = split_words(text)
+    if not words:
         return np.empty(0), np.empty(0)
     if len(_known) > REMEMBERED_WORDS:
         _known.clear()
-    codes = np.fromiter(map(_known.__getitem__, words), np.int64, len(words))
-    repeats = sum(map(eq, words, words[1:])) / len(words)
+    n = len(words)
+    codes = np.fromiter(map(_known.__getitem__, words), np.int64, n)
+    repeats = sum(map(eq, words, words[1:]))
     flags = codes // FEATURES
-    shares = np.array([*((flags >> k & 1).mean() for k in range(len(LABELLERS) - 1)), repeats])
-    return shares, np.append(np.bincount(codes % FEATURES, minlength=FEATURES) / len(words), repeats)
+    counts = np.array([*((flags >> k & 1).sum() for k in range(len(LABELLERS) - 1)), repeats])
+    shapes = np.bincount(codes % FEATURES, minlength=FEATURES)
+    return ((counts + ADDED_WORDS * UNDECIDED) / (n + ADDED_WORDS),
+            np.concatenate([shapes, [repeats, ADDED_WORDS]]) / (n + ADDED_WORDS))
 
 
 def votes(shares: np.ndarray) -> list[int]:
-    """Each labeller's vote, given its share; all are silent on a text that is too short."""
+    """Each labeller's vote, given its share; all are silent on a text without words."""
     found = []
     for (name, (junk, clean)), share in zip(LABELLERS.items(), shares if len(shares) else [None] * len(LABELLERS)):
         if share is None:
@@ -145,6 +162,15 @@ def regression(x: np.ndarray, belief: np.ndarray, ridge: float = 1e-4, rounds: i
     return Scorer(full, float(weights[-1]))
 
 
+def regression_with_average(x: np.ndarray, belief: np.ndarray) -> Scorer:
+    """``regression`` where the added words are like those of the average text, so that a
+    text of few words is judged like it unless they speak clearly."""
+    own, added = x[:, :-1], x[:, -1:]
+    average = (own / (1 - added)).mean(axis=0)
+    model = regression(own + added * average, belief)
+    return Scorer(np.append(model.weights, model.weights @ average), model.bias)
+
+
 def fit(docs: DataFrame, text_col: str = "text") -> Scorer | None:
     """The classifier trained on ``docs``; None if no document gets a vote."""
 
@@ -175,10 +201,10 @@ def fit(docs: DataFrame, text_col: str = "text") -> Scorer | None:
     rows = [row for row in rows if tuple(row["votes"]) in label]
     if not rows:
         return None
-    x = np.zeros((len(rows), FEATURES + 1))
+    x = np.zeros((len(rows), FEATURES + 2))
     for features, row in zip(x, rows):
         features[row["at"]] = row["share"]
-    return regression(x, np.array([label[tuple(row["votes"])] for row in rows]))
+    return regression_with_average(x, np.array([label[tuple(row["votes"])] for row in rows]))
 
 
 def junk(text: Column, model: Scorer) -> Column:
@@ -197,8 +223,7 @@ def classify(docs: DataFrame, model: Scorer | None = None, limit: float = REJECT
     """``docs`` with ``junk`` (probability of being junk) and ``keep`` (below ``limit``).
     Without a ``model`` one is fitted on ``docs`` first.
 
-    Missing, empty and blank texts and those of fewer than ``FEWEST_WORDS`` words hold too
-    little evidence: they get 0 and stay. All rows and columns are returned; columns named
+    Missing, empty and blank texts hold no evidence: they get 0 and stay. All rows and columns are returned; columns named
     ``junk`` or ``keep`` are replaced."""
     docs = docs.drop("junk", "keep")
     model = model or fit(docs, text_col)

@@ -113,6 +113,16 @@ def test_junk_leaves_and_prose_stays(spark):
     assert not any(kept[k] for k in range(30)) and all(kept[k] for k in range(30, 154))
 
 
+def test_short_texts_and_texts_without_white_space_are_judged(spark):
+    # Junk made up for this test.
+    junk = [" | ".join(prose(k, 60).split()) for k in range(20)] + [prose(k, 60).upper().replace(" ", "!! ") for k in range(20)]
+    clean = [" ".join(prose(100 + 9 * k + j, 9) for j in range(8)) for k in range(160)]
+    short_junk = ["RIVER!! STONE!! LIGHT!! UNDER!!", "river | stone | light | under | green |", "STONE!!" * 2000]
+    short_clean = [prose(k, 1 + k % 9) for k in range(40)]
+    rows = quality.classify(documents(spark, junk + clean + short_junk + short_clean)).orderBy("doc_id").collect()
+    assert [r.keep for r in rows[200:]] == [False] * 3 + [True] * 40
+
+
 def test_fingerprints_of_equal_edited_and_other_texts(spark):
     texts = [" ".join(f"w{(k * 37 + j * j) % 900}" for j in range(200)) for k in range(60)]
     rows = fingerprints.fingerprint_edits(documents(spark, texts + [texts[0], None, ""]), low=0.01, high=0.5)
