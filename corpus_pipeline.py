@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.llm import jaccard, jobs, mixing, packing, quality
+from stratocast.llm import jaccard, jobs, mixing, packing, quality, tokens
 from stratocast.plans.workspace import materialize
 
 
@@ -30,7 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document at least once, those of small sources up to twice."""
-    return mixing.mixed(docs, mixing.n_words(F.col("text")), max_repeats=2.0).select(*docs.columns)
+    counted = materialize(docs.withColumn("n_tokens", tokens.n_tokens(F.col("text"), jobs.word_tokenizer())), "counts")
+    return mixing.mixed(counted, F.col("n_tokens"), max_repeats=2.0).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratocast.llm import caps, fingerprints, jaccard, mixing, packing, quality, tokens, urlrules, warc
+from stratocast.plans.workspace import materialize
 
 CAPACITY = 2048
 
@@ -48,8 +49,11 @@ def near_documents_job(spark: SparkSession, root: str) -> DataFrame:
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """The corpus mixture: every document at least once, small sources up to twice. One row
     per drawn copy with its block and its place there."""
-    docs = table(spark, root, "documents")
-    drawn = mixing.mixed(docs, mixing.n_words(F.col("text")), max_repeats=2.0)
+    # The digest tells rows apart that share an id.
+    counted = materialize(table(spark, root, "documents").select(
+        "doc_id", "source", F.xxhash64("text").alias("digest"),
+        tokens.n_tokens(F.col("text"), word_tokenizer()).alias("n_tokens")), "counts")
+    drawn = mixing.mixed(counted, F.col("n_tokens"), max_repeats=2.0)
     return drawn.select("doc_id", "source", "n_tokens", "pass", "block", "place")
 
 

@@ -42,7 +42,8 @@ def mixed(docs: DataFrame, tokens: Column, max_repeats: float | None = 2.0, entr
     Set either ``max_repeats``, the most passes the smallest source may take for one pass
     over the largest, or ``entropy``, the mixture's entropy in nats. ``budget`` is the
     mixture's size in tokens; unset, it is the smallest one that draws every document at
-    least once. ``tokens`` must be positive.
+    least once. ``tokens`` is evaluated more than once: store counts that are costly. A source
+    without any tokens has no share to weigh, and is drawn once.
 
     A missing source is a source of its own; a missing or repeated id is no problem, and
     equal rows are drawn alike. An empty table gives an empty mixture. Columns of ``docs``
@@ -71,22 +72,23 @@ def _plan(ranges: DataFrame, max_repeats: float | None, entropy: float | None, b
     ``total_`` tokens."""
     sources = ranges.groupBy("source_").agg(F.sum("tokens").alias("tokens_"))
     everything = ranges.agg(F.sum("tokens")).first()[0]
-    sources = materialize(sources.withColumn("share_", F.col("tokens_") / F.lit(everything)), "sources")
-    power = exponent(sources, max_repeats, entropy)
+    sources = materialize(sources.withColumn("share_", F.col("tokens_") / F.lit(everything or 1)), "sources")
+    weighed = sources.where("tokens_ > 0")
+    power = exponent(weighed, max_repeats, entropy)
     weight = F.pow("share_", F.lit(power))
-    sums = sources.agg(F.sum(weight).alias("norm"), F.max(F.col("share_") / weight).alias("cover")).first()
+    sums = weighed.agg(F.sum(weight).alias("norm"), F.max(F.col("share_") / weight).alias("cover")).first()
     total, scale = 0.0, 1.0
     if everything:
         total = float(budget if budget is not None else sums["cover"] * sums["norm"] * everything)
         scale = total / sums["norm"] / everything
     # Rounding must not turn one whole pass into slightly less.
-    repeats = F.round(weight * F.lit(scale) / F.col("share_"), 9)
+    repeats = F.when(F.col("tokens_") > 0, F.round(weight * F.lit(scale) / F.col("share_"), 9)).otherwise(1.0)
     plan = sources.select("source_", "tokens_", repeats.alias("repeats_"), F.floor(repeats).alias("passes_"),
                           F.lit(total).alias("total_"))
     before = Window.partitionBy("source_").orderBy("range_")
     cuts = (ranges.withColumn("sum_", F.sum("tokens").over(before))
             .join(plan.withColumnRenamed("source_", "key_"), F.col("source_").eqNullSafe(F.col("key_")))
-            .where(F.col("sum_") <= (F.col("repeats_") - F.col("passes_")) * F.col("tokens_"))
+            .where("repeats_ > passes_").where(F.col("sum_") <= (F.col("repeats_") - F.col("passes_")) * F.col("tokens_"))
             .groupBy("key_").agg((F.max("range_") + 1).alias("cut_")))
     # Stored, so that Spark knows how small it is and need not shuffle the documents.
     return materialize(plan.join(cuts, F.col("source_").eqNullSafe(F.col("key_")), "left")

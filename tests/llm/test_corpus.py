@@ -5,7 +5,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
-from stratocast.llm import caps, chat, fingerprints, jaccard, mixing, packing, quality, shingles, tokens, urlrules, warc
+from stratocast.llm import caps, chat, fingerprints, jaccard, jobs, mixing, packing, quality, shingles, tokens, urlrules, warc
 
 WORDS = "the of river stone light over under green walks sings after before quiet morning market bridge".split()
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -105,6 +105,16 @@ def test_mixture_draws_every_document_within_the_limit(spark):
     assert mixing.mixed(docs.limit(0), F.lit(1)).count() == 0
 
 
+def test_mixture_counts_real_tokens_and_keeps_sources_without_any(spark, scratch):
+    docs = documents(spark, ODD).withColumn("source", F.when(F.col("doc_id") < 3, "blank").otherwise("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    want = {r.doc_id: r.n_tokens for r in tokens.count_tokens(docs, TOKENIZER, 2048).collect()}
+    drawn = jobs.mix_sources_job(spark, scratch).collect()
+    assert sorted(r.doc_id for r in drawn) == list(range(len(ODD)))
+    assert all(r.n_tokens == want[r.doc_id] for r in drawn)
+    assert mixing.mixed(docs.where("source = 'blank'"), F.lit(0)).count() == 3
+
+
 def test_junk_leaves_and_prose_stays(spark):
     # Junk made up for this test: menus, shouting and repeated words.
     junk = [" | ".join(prose(k, 60).split()) for k in range(15)] + [prose(k, 60).upper().replace(" ", "!! ") for k in range(15)]
