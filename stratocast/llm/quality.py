@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Documents the linear model is fitted on, chosen by hash; the votes count all documents.
+# Distinct texts the linear model is fitted on, chosen by hash; the votes count all documents.
 TRAINING_DOCS = 10_000
 # Hashed word shapes; after them come one feature for words that repeat the word before and
 # one for the added average words.
@@ -195,10 +195,11 @@ def fit(docs: DataFrame, text_col: str = "text") -> Scorer | None:
     belief, _ = posteriors(np.array([v for v, _ in voted]), np.array([n for _, n in voted], float))
     label = dict(zip([v for v, _ in voted], belief))
     share = min(1.0, TRAINING_DOCS / sum(n for _, n in voted))
-    rows = (texts.where(F.pmod(F.xxhash64("text_"), F.lit(1 << 30)) < int(share * (1 << 30)))
-            .limit(2 * TRAINING_DOCS)  # many copies of one text share its hash
-            .select(train("text_").alias("x")).select("x.*").where("size(at) > 0").collect())
-    rows = [row for row in rows if tuple(row["votes"]) in label]
+    # Ordered by hash, so that the same texts are taken each time.
+    rows = (texts.where(F.pmod(F.xxhash64("text_"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+            .select(F.xxhash64("text_").alias("hash"), train("text_").alias("x"))
+            .orderBy("hash").limit(2 * TRAINING_DOCS).select("x.*").collect())
+    rows = [row for row in rows if row["at"] and tuple(row["votes"]) in label]
     if not rows:
         return None
     x = np.zeros((len(rows), FEATURES + 2))

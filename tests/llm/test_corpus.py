@@ -133,6 +133,13 @@ def test_short_texts_and_texts_without_white_space_are_judged(spark):
     assert [r.keep for r in rows[200:]] == [False] * 3 + [True] * 40
 
 
+def test_copies_of_a_text_are_fitted_once(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "regression", lambda x, belief: fitted.append(len(x)) or quality.Scorer(np.zeros(x.shape[1]), 0.0))
+    quality.fit(documents(spark, [prose(k, 60) for k in range(20)] + [prose(0, 60)] * 50))
+    assert fitted == [20]
+
+
 def test_fingerprints_of_equal_edited_and_other_texts(spark):
     texts = [" ".join(f"w{(k * 37 + j * j) % 900}" for j in range(200)) for k in range(60)]
     rows = fingerprints.fingerprint_edits(documents(spark, texts + [texts[0], None, ""]), low=0.01, high=0.5)
