@@ -13,5 +13,9 @@ tables under a root folder. Nothing else in the package imports this subpackage.
 * ``fingerprints``  I-Match document fingerprints
 * ``chat``          tool calls linked to their results, as canonical JSON messages
 * ``jaccard``       near-duplicate documents by shingle overlap
+* ``audit``         what each filter of a chain removes, in every order of the chain
+* ``outliers``      quality rules from robust estimates per language and source
+* ``codes``         vectors compressed to short codes by ball k-means
+* ``words``         words of a text as Spark expressions
 * ``components``    connected components of a link table
 """

@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.llm import caps, fingerprints, jaccard, mixing, packing, quality, tokens, urlrules, warc
+from stratocast.llm import (
+    audit, caps, codes, fingerprints, jaccard, mixing, outliers, packing, quality, tokens, urlrules, warc,
+)
+from stratocast.llm.words import only_blanks, split_words
 from stratocast.plans.workspace import materialize
 
 CAPACITY = 2048
@@ -86,3 +89,30 @@ def archive_pages_job(spark: SparkSession, root: str) -> DataFrame:
     and whether the archive holds it or refers to an equal one."""
     records = warc.round_trip(table(spark, root, "pages")).where("kind = 'record'")
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def audit_filters_job(spark: SparkSession, root: str) -> DataFrame:
+    """What five corpus filters remove, per language, in every order of the chain: A short texts,
+    B few distinct words, C many capitals, D markup symbols, E copies of an earlier text."""
+    text = F.coalesce("text", F.lit(""))
+    labels = table(spark, root, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = (table(spark, root, "documents").withColumn("words", split_words(only_blanks(text)))
+            .select("doc_id", F.coalesce("lang", F.lit("")).alias("lang"), F.unhex(F.md5(text)).alias("digest"),
+                    (F.size("words") < 100).alias("A"),
+                    (100 * F.size(F.array_distinct("words")) < 80 * F.size("words")).alias("B"),
+                    (100 * F.regexp_count(text, F.lit("[A-Z]")) > 10 * F.char_length(text)).alias("C"),
+                    text.rlike("[#$%&*|]").alias("D")))
+    counts = audit.failure_counts(docs.join(labels, "doc_id", "left"), [F.col(f) for f in "ABCD"],
+                                  {"good": F.col("good"), "toxic": F.col("toxic")}, F.col("lang"), F.col("digest"))
+    return audit.audit_orders(counts, "ABCDE")
+
+
+def apply_quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts of every document and whether the rules keep it."""
+    return outliers.apply_rules(table(spark, root, "documents"))
+
+
+def compress_vectors_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as a code of eight indexes, with its error."""
+    return codes.compress(table(spark, root, "embeddings"))
