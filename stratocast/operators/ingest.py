@@ -104,11 +104,11 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
     return out
 
 
-def explode_daily(responses: DataFrame) -> DataFrame:
+def explode_daily(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Archive responses -> one row per element of ``daily.time`` (``pos`` from 0),
     zipping temperature_2m_max, temperature_2m_min and windspeed_10m_max by position.
     A shorter or missing measure array gives NULL; responses without daily or time
-    give no row.
+    give no row. Columns named in ``keep`` are carried through behind.
 
     The measure arrays are clipped to the length of ``time`` and zipped with it, and
     only the zipped elements are exploded, so an output row never carries the whole
@@ -121,20 +121,20 @@ def explode_daily(responses: DataFrame) -> DataFrame:
         arr = F.coalesce(F.col(f"_d.{name}"), F.array().cast("array<string>"))
         return F.transform(F.slice(arr, 1, n), lambda v: v.try_cast("double"))
 
-    with_time = (responses.select("request_id", "city", "country", F.explode(F.array(daily)).alias("_d"))
+    with_time = (responses.select("request_id", "city", "country", *keep, F.explode(F.array(daily)).alias("_d"))
                  .filter(F.col("_d.time").isNotNull()))
     arrays = with_time.select(
-        "request_id", "city", "country", F.col("_d.time").alias("date"),
+        "request_id", "city", "country", *keep, F.col("_d.time").alias("date"),
         clipped("temperature_2m_max").alias("temp_max"),
         clipped("temperature_2m_min").alias("temp_min"),
         clipped("windspeed_10m_max").alias("wind_max"),
     )
     zipped = F.arrays_zip("date", "temp_max", "temp_min", "wind_max")
-    exploded = arrays.select("request_id", "city", "country",
+    exploded = arrays.select("request_id", "city", "country", *keep,
                              F.posexplode(zipped).alias("pos", "_e"))
     return exploded.select(
         "request_id", F.col("pos").cast("int").alias("pos"), "city", "country",
-        *[F.col(f"_e.{c}").alias(c) for c in ("date", "temp_max", "temp_min", "wind_max")],
+        *[F.col(f"_e.{c}").alias(c) for c in ("date", "temp_max", "temp_min", "wind_max")], *keep,
     )
 
 

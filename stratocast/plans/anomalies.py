@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratocast.operators import anomalies, feeds, quality
+from stratocast.operators import anomalies, episodes, feeds, quality
+from stratocast.operators.dedupe import earliest_copies
 from stratocast.operators.encode import anomaly_messages
 from stratocast.operators.profiles import anomaly_baseline
 from stratocast.plans import inputs
@@ -139,3 +140,33 @@ SELECT l.*, b.temp_mean, b.wind_mean, b.alert_probability,
        l.live_avg_temperature - b.temp_mean AS temp_gap
 FROM _live l LEFT JOIN baseline b ON l.country = b.country AND l.city = b.city AND l.month = b.month"""
 
+
+def anomaly_episodes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Anomalies that last, each once: runs of a city's readings, resent polls removed, that
+    report the same variable against the daily-basis baseline."""
+    use_utc(spark)
+    graded = inputs.graded(spark, root, keep=("msg_offset", "msg_time"))
+    readings = earliest_copies(graded, ("country", "city", "latitude", "longitude", "event_time"))
+    series = episodes.reported_variables(readings, baseline(spark, root, "daily"))
+    cut = materialize(episodes.cut_series(series), "series")
+    return episodes.join_runs(materialize(episodes.runs(cut), "runs"))
+
+
+ANOMALY_EPISODES_SQL = ("WITH " + GRADED_CTE + "," + ENRICHED_DAILY_CTE.lstrip() + classified_cte("baseline_daily") + """,
+_readings AS (
+  SELECT * FROM graded
+  QUALIFY row_number() OVER (PARTITION BY country, city, latitude, longitude, event_time ORDER BY msg_time, msg_offset) = 1
+),
+_series AS (
+  SELECT r.country, r.city, r.event_time, r.msg_time, r.msg_offset, a.variable, abs(a.observed_value - a.expected_value) AS gap
+  FROM _readings r LEFT JOIN anomalies a USING (msg_offset)
+  WHERE r.country IS NOT NULL AND r.city IS NOT NULL AND r.event_time IS NOT NULL
+),
+_numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY country, city ORDER BY event_time, msg_time, msg_offset)
+            - row_number() OVER (PARTITION BY country, city, variable ORDER BY event_time, msg_time, msg_offset) AS run
+  FROM _series
+)
+SELECT arg_min(msg_offset, (event_time, msg_time, msg_offset)) AS first_offset, country, city, variable,
+       min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS readings, max(gap) AS largest_gap
+FROM _numbered WHERE variable IS NOT NULL GROUP BY country, city, variable, run""")

@@ -6,8 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.operators import ingest, quality
+from stratocast.operators import ingest, quality, reconcile
 from stratocast.plans import inputs
+from stratocast.plans.history import dedupe_history_job
+from stratocast.plans.sqlparts import DECODED_HISTORY_CTE
 from stratocast.plans.workspace import materialize, use_utc, work_path
 from stratocast.sinks.topics import publish
 from stratocast.sources.topics import read_topic
@@ -221,3 +223,32 @@ def history_from_archive_job(spark: SparkSession, root: str) -> DataFrame:
     key = F.split(F.col("key"), "/")
     return read_topic(spark, topic).select(
         key[0].cast("bigint").alias("request_id"), key[1].cast("int").alias("pos"), "value")
+
+
+def reconcile_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """Check of the history load: days that the provider sent and the history topic lacks, holds
+    with other values, or holds though the provider never sent them."""
+    use_utc(spark)
+    days = ingest.explode_daily(inputs.table(spark, root, "archive_responses"), keep=("requested_at",))
+    sent = ingest.history_range(days, HISTORY_START, HISTORY_END)
+    return reconcile.reconcile_days(reconcile.latest_source_days(sent),
+                                    dedupe_history_job(spark, root).where(F.col("day").isNotNull()))
+
+
+RECONCILE_HISTORY_SQL = "WITH " + DECODED_HISTORY_CTE + "," + _EXPLODED_CTE + r""",
+_sent AS (
+  SELECT e.country, e.city, TRY_CAST(e.date AS DATE) AS day, e.temp_max, e.temp_min, e.wind_max
+  FROM exploded e JOIN archive_responses a USING (request_id)
+  WHERE regexp_matches(e.date, '^\d{4}-\d{2}-\d{2}$') AND TRY_CAST(e.date AS DATE) BETWEEN DATE '2014-01-01' AND DATE '2026-12-31'
+  QUALIFY row_number() OVER (PARTITION BY e.country, e.city, e.date ORDER BY a.requested_at DESC, request_id DESC, e.pos DESC) = 1
+),
+_loaded AS (
+  SELECT country, city, day, temp_max, temp_min, wind_max FROM hist WHERE day IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY country, city, date ORDER BY msg_time, msg_offset) = 1
+)
+SELECT coalesce(s.country, l.country) AS country, coalesce(s.city, l.city) AS city, coalesce(s.day, l.day) AS day,
+       CASE WHEN l.day IS NULL THEN 'not_loaded' WHEN s.day IS NULL THEN 'not_in_source' ELSE 'differs' END AS status,
+       s.temp_max AS source_temp_max, l.temp_max AS loaded_temp_max, s.temp_min AS source_temp_min,
+       l.temp_min AS loaded_temp_min, s.wind_max AS source_wind_max, l.wind_max AS loaded_wind_max
+FROM _sent s FULL JOIN _loaded l ON s.country = l.country AND s.city = l.city AND s.day = l.day
+WHERE l.day IS NULL OR s.day IS NULL OR (s.temp_max, s.temp_min, s.wind_max) IS DISTINCT FROM (l.temp_max, l.temp_min, l.wind_max)"""
