@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Timestamps in outgoing messages: ISO 8601 with milliseconds and a UTC offset
-# (2026-10-01T00:15:00.000Z); dates as yyyy-MM-dd.
+# (2026-10-01T00:15:00.000Z), or microseconds where a time has them; dates as yyyy-MM-dd.
 MESSAGE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+FINE_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+READ_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][.SSS]XXX"
 MESSAGE_DATE_FORMAT = "yyyy-MM-dd"
 
 
@@ -53,13 +55,14 @@ def with_json_object(df: DataFrame, value: str, fields: tuple[str, ...], name: s
     return parsed.withColumn(name, _only(F.col(name)))
 
 
-def to_json_message(*cols: Column | str, keep_nulls: bool = False) -> Column:
+def to_json_message(*cols: Column | str, keep_nulls: bool = False,
+                    timestamp_format: str = MESSAGE_TIMESTAMP_FORMAT) -> Column:
     """Pack columns, in order, into one JSON object text. NULL fields are omitted
-    unless ``keep_nulls``; timestamps carry milliseconds and a UTC offset."""
+    unless ``keep_nulls``; timestamps carry milliseconds and a UTC offset by default."""
     return F.to_json(
         F.struct(*cols),
         {
-            "timestampFormat": MESSAGE_TIMESTAMP_FORMAT,
+            "timestampFormat": timestamp_format,
             "dateFormat": MESSAGE_DATE_FORMAT,
             "timeZone": "UTC",
             "ignoreNullFields": "false" if keep_nulls else "true",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stratocast.functions.jsoncodec import MESSAGE_TIMESTAMP_FORMAT, with_json_object
+from stratocast.functions.jsoncodec import READ_TIMESTAMP_FORMAT, with_json_object
 from stratocast.functions.timeparse import parse_day, parse_event_time
 from stratocast.schemas import (
     ANOMALY_ARCHIVE, GRADED_READING, HISTORY_FIELDS, HISTORY_NUMERIC, READING_FIELDS, READING_NUMERIC,
@@ -77,6 +77,6 @@ def decode_anomaly_messages(records: DataFrame) -> DataFrame:
 
 def _decoded_messages(records: DataFrame, fields: list[T.StructField]) -> DataFrame:
     parsed = F.from_json("value", T.StructType(fields),
-                         {"timestampFormat": MESSAGE_TIMESTAMP_FORMAT, "timeZone": "UTC"})
+                         {"timestampFormat": READ_TIMESTAMP_FORMAT, "timeZone": "UTC"})
     return records.select(F.col("key").cast("bigint").alias("msg_offset"),
                           *[parsed.getField(f.name).alias(f.name) for f in fields])

@@ -8,6 +8,8 @@ than others.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -247,3 +249,10 @@ def archive_quality(responses: DataFrame) -> DataFrame:
         "first_day", "last_day",
         F.coalesce(span - F.col("_distinct"), F.lit(0)).cast("bigint").alias("missing_days"),
     )
+
+
+def rows_per_day(stores: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows of several stores per calendar day of their time column, one count per store; rows
+    without a time count under a NULL day. All stores are counted in one aggregate."""
+    rows = [df.select(F.to_date(time).alias("day"), F.lit(name).alias("_store")) for name, (df, time) in stores.items()]
+    return reduce(DataFrame.union, rows).groupBy("day").agg(*[F.count_if(F.col("_store") == name).alias(name) for name in stores])

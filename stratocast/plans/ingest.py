@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.operators import ingest, quality, reconcile
+from stratocast.operators import coverage, ingest, quality, reconcile
+from stratocast.operators.profiles import anomaly_baseline
 from stratocast.plans import inputs
-from stratocast.plans.history import dedupe_history_job
-from stratocast.plans.sqlparts import DECODED_HISTORY_CTE
+from stratocast.plans.history import dedupe_history_job, enriched_profile
+from stratocast.plans.sqlparts import DECODED_HISTORY_CTE, DECODED_READINGS_CTE, ENRICHED_CTE
 from stratocast.plans.workspace import materialize, use_utc, work_path
 from stratocast.sinks.topics import publish
 from stratocast.sources.topics import read_topic
@@ -252,3 +253,31 @@ SELECT coalesce(s.country, l.country) AS country, coalesce(s.city, l.city) AS ci
        l.temp_min AS loaded_temp_min, s.wind_max AS source_wind_max, l.wind_max AS loaded_wind_max
 FROM _sent s FULL JOIN _loaded l ON s.country = l.country AND s.city = l.city AND s.day = l.day
 WHERE l.day IS NULL OR s.day IS NULL OR (s.temp_max, s.temp_min, s.wind_max) IS DISTINCT FROM (l.temp_max, l.temp_min, l.wind_max)"""
+
+
+def place_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    """What every configured place delivers on its way from geocoding to the anomaly baseline, so
+    that places set up without any data stand out."""
+    use_utc(spark)
+    places = inputs.table(spark, root, "places")
+    located = ingest.resolve_locations(places, inputs.table(spark, root, "geocoder_responses"))
+    return coverage.place_coverage(
+        places, located, ingest.flatten_current(inputs.table(spark, root, "current_responses")),
+        inputs.readings(spark, root), inputs.history(spark, root), anomaly_baseline(enriched_profile(spark, root, "profile")))
+
+
+PLACE_COVERAGE_SQL = "WITH " + DECODED_READINGS_CTE + "," + ENRICHED_CTE + "," + _RESOLVED_CTE + """,
+_polls AS (
+  SELECT city, country, latitude, longitude FROM current_responses
+  WHERE json_valid(payload) AND json_type(payload::JSON, '$.current_weather') = 'OBJECT'
+)
+SELECT p.place_id, p.feed, p.city, p.country, coalesce(r.latitude, p.latitude) AS latitude, coalesce(r.longitude, p.longitude) AS longitude,
+       (SELECT count(*) FROM _polls s WHERE (p.feed = 'city' AND s.city = p.city AND s.country = p.country)
+          OR (p.feed = 'coords' AND s.city IS NULL AND s.latitude = p.latitude AND s.longitude = p.longitude)) AS polls,
+       (SELECT count(*) FROM decoded s WHERE (p.feed = 'city' AND s.city = p.city AND s.country = p.country)
+          OR (p.feed = 'coords' AND s.city IS NULL AND s.latitude = p.latitude AND s.longitude = p.longitude)) AS readings,
+       (SELECT max(event_time) FROM decoded s WHERE (p.feed = 'city' AND s.city = p.city AND s.country = p.country)
+          OR (p.feed = 'coords' AND s.city IS NULL AND s.latitude = p.latitude AND s.longitude = p.longitude)) AS last_event_time,
+       (SELECT count(DISTINCT day) FROM hist s WHERE p.feed = 'city' AND s.city = p.city AND s.country = p.country) AS history_days,
+       (SELECT count(*) FROM baseline s WHERE p.feed = 'city' AND s.city = p.city AND s.country = p.country) AS baseline_months
+FROM places p LEFT JOIN resolved r USING (place_id)"""

@@ -9,25 +9,28 @@ checkpoint, topic and table folder is fresh, under the shared work folder.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratocast.config import WindowSpec
+from stratocast.operators import quality
 from stratocast.operators.decode import decode_anomaly_messages, decode_graded_messages
 from stratocast.operators.profiles import anomaly_baseline
 from stratocast.plans import anomalies, inputs
 from stratocast.plans.history import enriched_profile, write_enriched
 from stratocast.plans.sqlparts import ENRICHED_CTE, GRADED_CTE, classified_cte
 from stratocast.plans.workspace import materialize, use_utc, work_path
-from stratocast.schemas import ANOMALY_ARCHIVE, ENRICHED_PROFILE, GRADED_READING, WINDOW_STATS
+from stratocast.schemas import ANOMALY_ARCHIVE, ENRICHED_PROFILE, FEED_ENTRY, GRADED_READING, WINDOW_STATS
 from stratocast.sinks.topics import arrival_ranges, replay
 from stratocast.sources.tables import read_named_table, read_table
 from stratocast.sources.topics import read_topic
 from stratocast.streaming import drills
 from stratocast.streaming.jobs import (
-    graded_stream, graded_topic_stream, read_updates, run_anomalies, run_archive, run_grading,
-    run_window_stats,
+    graded_stream, graded_topic_stream, read_feeds, read_updates, run_anomalies, run_archive, run_feeds,
+    run_grading, run_window_stats,
 )
 
 GRADED_COLUMNS = tuple(f.name for f in GRADED_READING.fields)
@@ -50,6 +53,13 @@ def _replayed(spark: SparkSession, root: str, work: str) -> tuple[str, int]:
     return topic, -(-len(spark.read.parquet(topic).inputFiles()) // REPLAY_RANGES)
 
 
+def _arrivals(spark: SparkSession, root: str, topic: str) -> Iterator[None]:
+    """Let the live topic arrive at ``topic`` range by range, in arrival order."""
+    for part in arrival_ranges(inputs.live_records(spark, root), REPLAY_RANGES):
+        replay(part, topic)
+        yield
+
+
 def archive_readings_job(spark: SparkSession, root: str) -> DataFrame:
     """Archive job over the live topic: every graded reading appended to files
     partitioned by country and city, returned read back by the table root."""
@@ -125,8 +135,7 @@ def window_stats_restart_job(spark: SparkSession, root: str) -> DataFrame:
     drills.stop_and_resume(lambda trigger: run_window_stats(
         spark, topic, f"{work}/checkpoint", updates_path=f"{work}/updates",
         starting="earliest", trigger=trigger, max_files_per_trigger=files), BATCHES_BEFORE_STOP)
-    updates = spark.read.parquet(f"{work}/updates")
-    return latest_updates(updates, ("window_start", "window_end", "latitude", "longitude")).select(
+    return latest_updates(read_updates(spark, f"{work}/updates"), ("window_start", "window_end", "latitude", "longitude")).select(
         *WINDOW_COLUMNS)
 
 
@@ -164,8 +173,7 @@ def window_stats_updates_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = work_path(spark, "window_updates")
     topic = f"{work}/live"
-    for part in arrival_ranges(inputs.live_records(spark, root), REPLAY_RANGES):
-        replay(part, topic)
+    for _ in _arrivals(spark, root, topic):
         drills.run_to_end(lambda trigger: run_window_stats(
             spark, topic, f"{work}/checkpoint", updates_path=f"{work}/updates",
             starting="earliest", trigger=trigger))
@@ -179,8 +187,7 @@ def window_stats_watermarked_job(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
     work = work_path(spark, "window_watermarked")
     topic = f"{work}/live"
-    for part in arrival_ranges(inputs.live_records(spark, root), REPLAY_RANGES):
-        replay(part, topic)
+    for _ in _arrivals(spark, root, topic):
         drills.run_to_end(lambda trigger: run_window_stats(
             spark, topic, f"{work}/checkpoint", window=WindowSpec(), watermark="10 minutes",
             output_path=f"{work}/windows", starting="earliest", trigger=trigger))
@@ -295,3 +302,64 @@ def reload_baseline_job(spark: SparkSession, root: str) -> DataFrame:
     drills.run_to_end(job(_baseline_snapshot(spark, enriched, 2)))
     schema = T.StructType(ANOMALY_ARCHIVE.fields + [T.StructField("baseline_version", T.IntegerType())])
     return read_table(spark, f"{work}/anomalies", schema).select(*[f.name for f in schema.fields])
+
+
+def dashboard_feeds_job(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's lists of the newest 50 readings and anomalies, as they stood after every
+    micro-batch. The topic arrives range by range; the job is stopped after each and resumes on its
+    checkpoint."""
+    use_utc(spark)
+    work = work_path(spark, "feeds")
+    baseline = anomalies.baseline(spark, root)
+    for _ in _arrivals(spark, root, f"{work}/live"):
+        drills.run_to_end(lambda trigger: run_feeds(
+            spark, f"{work}/live", baseline, f"{work}/feeds", f"{work}/checkpoint", starting="earliest", trigger=trigger))
+    return read_feeds(spark, f"{work}/feeds").select(*[f.name for f in FEED_ENTRY.fields if f.name != "msg_time"])
+
+
+def run_live_layer(spark: SparkSession, source: str, baseline: DataFrame, work: str,
+                   files_a_batch: int | None = None) -> dict[str, tuple[DataFrame, str]]:
+    """Run the whole live layer over ``source``: the grading job publishes the graded topic, to which
+    the window, archive and anomaly jobs subscribe, each on its own checkpoint. Returns every store
+    with its time column. With ``files_a_batch``, every job is stopped and restarted on the way."""
+    run = (lambda start: drills.stop_and_resume(start, BATCHES_BEFORE_STOP)) if files_a_batch else drills.run_to_end
+    graded = _graded_topic(spark, source, work, files_a_batch)
+    run(lambda trigger: run_window_stats(
+        spark, graded, f"{work}/window_checkpoint", updates_path=f"{work}/updates", starting="earliest",
+        trigger=trigger, graded_source=True, max_files_per_trigger=files_a_batch))
+    run(lambda trigger: run_archive(
+        spark, graded, f"{work}/archive", f"{work}/archive_checkpoint", starting="earliest",
+        trigger=trigger, graded_source=True, max_files_per_trigger=files_a_batch))
+    run(lambda trigger: run_anomalies(
+        spark, graded_topic_stream(spark, graded, max_files_per_trigger=files_a_batch), baseline, f"{work}/anomaly_topic",
+        f"{work}/anomalies", f"{work}/anomaly_checkpoints", trigger=trigger, fmt="json"))
+    windows = latest_updates(read_updates(spark, f"{work}/updates"), ("window_start", "latitude", "longitude"))
+    return {
+        "graded": (decode_graded_messages(read_topic(spark, graded)), "event_time"),
+        "archived": (read_table(spark, f"{work}/archive", GRADED_READING), "event_time"),
+        "window_rows": (windows, "window_start"),
+        "anomaly_messages": (decode_anomaly_messages(read_topic(spark, f"{work}/anomaly_topic")), "event_time"),
+        "anomaly_rows": (read_table(spark, f"{work}/anomalies", ANOMALY_ARCHIVE, "json"), "event_time"),
+    }
+
+
+def live_layer_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """What each store of the live layer received per day, after a run over the whole live topic."""
+    use_utc(spark)
+    stores = run_live_layer(spark, _live_topic(root), anomalies.baseline(spark, root), work_path(spark, "live_layer"))
+    return quality.rows_per_day(stores)
+
+
+LIVE_LAYER_AUDIT_SQL = "WITH " + GRADED_CTE + "," + ENRICHED_CTE.lstrip() + classified_cte("baseline") + """,
+_windows AS (
+  SELECT DISTINCT time_bucket(INTERVAL 1 MINUTE, event_time) - k * INTERVAL 1 MINUTE AS window_start, latitude, longitude
+  FROM graded, range(5) r(k) WHERE event_time IS NOT NULL
+),
+_rows AS (
+  SELECT CAST(event_time AS DATE) AS day, 1 AS g, 0 AS w, 0 AS a FROM graded
+  UNION ALL SELECT CAST(window_start AS DATE), 0, 1, 0 FROM _windows
+  UNION ALL SELECT CAST(event_time AS DATE), 0, 0, 1 FROM anomalies
+)
+SELECT day, CAST(sum(g) AS BIGINT) AS graded, CAST(sum(g) AS BIGINT) AS archived, CAST(sum(w) AS BIGINT) AS window_rows,
+       CAST(sum(a) AS BIGINT) AS anomaly_messages, CAST(sum(a) AS BIGINT) AS anomaly_rows
+FROM _rows GROUP BY day"""

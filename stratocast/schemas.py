@@ -88,6 +88,13 @@ WINDOW_STATS = _struct(
     ("avg_temperature", _D), ("min_temperature", _D), ("max_temperature", _D),
 )
 
+# One row of a dashboard list as it stood after a micro-batch.
+FEED_ENTRY = _struct(
+    ("batch_id", _L), ("feed", _S), ("rank", _I), ("msg_offset", _L), ("msg_time", _TS), ("city", _S), ("country", _S),
+    ("event_time", _TS), ("temperature", _D), ("windspeed", _D), ("wind_alert_level", _S), ("heat_alert_level", _S),
+    ("variable", _S), ("observed_value", _D), ("expected_value", _D),
+)
+
 # Provider payloads, with only the fields the jobs read. Leaves are decoded as text and
 # cast afterwards, so one oddly typed value cannot blank out a whole response.
 GEOCODER_PAYLOAD = _struct(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stratocast.sources.tables import folder_name
@@ -34,12 +35,23 @@ def replace_table(df: DataFrame, path: str, by: tuple[str, ...] = ("country", "c
      .partitionBy(*by).format(fmt).save(path))
 
 
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Store a micro-batch's rows in a partition of their own, ``batch_id``. A batch repeated after a
+    failure writes the same partition again and so replaces what its first attempt left."""
+    (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
 def archive_stream(df: DataFrame, path: str, checkpoint: str,
                    by: tuple[str, ...] = ("country", "city"), fmt: str = "parquet",
                    trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start an append-only streaming file sink partitioned by ``by``. The sink's
-    commit log and the checkpoint make the output exactly once across restarts."""
-    w = (df.writeStream.format(fmt).outputMode("append").partitionBy(*by)
+    commit log and the checkpoint make the output exactly once across restarts.
+
+    Each micro-batch is clustered like a batch write (see ``cluster_for_write``), so that it
+    leaves one file per partition value, and several only where a hot city has more than the
+    advisory partition size. Adaptive execution does this for streams without state."""
+    w = (cluster_for_write(df, by).writeStream.format(fmt).outputMode("append").partitionBy(*by)
          .option("path", path).option("checkpointLocation", checkpoint))
     if query_name:
         w = w.queryName(query_name)

@@ -54,10 +54,11 @@ def publish_stream(df: DataFrame, sink: KafkaTopic | str, checkpoint: str,
 
 
 def arrival_ranges(records: DataFrame, ranges: int) -> list[DataFrame]:
-    """Topic records cut into consecutive ranges of arrival time, equally long."""
+    """Topic records cut into consecutive ranges of arrival time, equally long; all of them
+    empty if there are no records."""
     span = records.agg(F.min(F.unix_micros("msg_time")), F.max(F.unix_micros("msg_time"))).first()
     if span[0] is None:
-        return []
+        return [records] * ranges
     step = (span[1] - span[0]) // ranges + 1
     arrived = lambda k: F.timestamp_micros(F.lit(span[0] + k * step))
     return [records.where((F.col("msg_time") >= arrived(k)) & (F.col("msg_time") < arrived(k + 1)))
