@@ -3,18 +3,22 @@ enrichment, baseline and climate records."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stratocast.operators import profiles, quality
 from stratocast.operators.dedupe import earliest_copies
 from stratocast.operators.encode import records_message
+from stratocast.operators.profile_state import profile_rows
 from stratocast.operators.records import climate_records
 from stratocast.plans import inputs, stages
 from stratocast.plans.sqlparts import (
     DECODED_HISTORY_CTE, ENRICHED_CTE, ENRICHED_DAILY_CTE, PROFILE_CTE,
 )
 from stratocast.plans.workspace import materialize, use_utc, work_path
-from stratocast.schemas import DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE
+from stratocast.schemas import DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE, PROFILE_STATE
 from stratocast.sinks.tables import replace_table
 from stratocast.sinks.topics import publish
 from stratocast.sources.tables import read_named_table
@@ -274,3 +278,40 @@ def publish_records_job(spark: SparkSession, root: str) -> DataFrame:
     work = work_path(spark, "records")
     stages.run_records(spark, _landed(spark, root, work), f"{work}/records_topic")
     return read_topic(spark, f"{work}/records_topic").select("value")
+
+
+def update_profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """The enriched profile kept up to date load by load: the rows that each day's load of the history
+    topic changed, as they stood after it."""
+    use_utc(spark)
+    records = inputs.history_records(spark, root)
+    work, previous, changed = work_path(spark, "profile_updates"), None, []
+    days = [r.day for r in records.select(F.to_date("msg_time").alias("day")).distinct().orderBy("day").collect()]
+    for day in days:
+        load = records.where((F.col("msg_time") >= F.lit(day)) & (F.col("msg_time") < F.date_add(F.lit(day), 1)))
+        state = f"{work}/state/{day}"
+        changed.append(stages.run_profile_update(spark, load, state, previous, f"{work}/enriched").select(F.lit(day).alias("load_day"), "*"))
+        previous = state
+    if not changed:
+        return profile_rows(spark.createDataFrame([], PROFILE_STATE)).select(F.lit(None).cast("date").alias("load_day"), "*")
+    return reduce(DataFrame.union, changed)
+
+
+UPDATE_PROFILE_SQL = "WITH " + DECODED_HISTORY_CTE + """,
+_known AS (
+  SELECT *, CAST(msg_time AS DATE) AS load_day, CAST(month(day) AS INTEGER) AS month FROM hist
+  WHERE country IS NOT NULL AND city IS NOT NULL AND day IS NOT NULL
+),
+_changed AS (SELECT DISTINCT load_day, country, city, month FROM _known),
+_rows AS (
+  SELECT c.load_day, c.country, c.city, c.month, count(*) AS days, avg(k.temp_max) AS avg_temperature, avg(k.wind_max) AS avg_wind_speed,
+         avg(CASE WHEN k.temp_max >= 25 OR k.wind_max >= 20 THEN 1.0 ELSE 0.0 END) AS alert_probability,
+         stddev_samp(k.temp_max) AS temp_std, stddev_samp(k.wind_max) AS wind_std, min(k.temp_max) AS temp_min, max(k.temp_max) AS temp_max,
+         min(k.wind_max) AS wind_min, max(k.wind_max) AS wind_max, quantile_disc(k.temp_max, 0.5) AS temp_median,
+         quantile_disc(k.temp_max, 0.25) AS temp_q25, quantile_disc(k.temp_max, 0.75) AS temp_q75,
+         quantile_disc(k.wind_max, 0.5) AS wind_median, quantile_disc(k.wind_max, 0.25) AS wind_q25,
+         quantile_disc(k.wind_max, 0.75) AS wind_q75
+  FROM _changed c JOIN _known k ON k.country = c.country AND k.city = c.city AND k.month = c.month AND k.load_day <= c.load_day
+  GROUP BY ALL
+)
+SELECT *, coalesce(avg_temperature BETWEEN -50 AND 60 AND avg_wind_speed BETWEEN 0 AND 60, false) AS plausible FROM _rows"""

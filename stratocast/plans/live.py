@@ -6,11 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stratocast.config import AlertBands
-from stratocast.operators import feeds, quality, windows
+from stratocast.operators import feeds, quality, serving, windows
 from stratocast.operators.dedupe import earliest_copies
 from stratocast.operators.encode import graded_messages
 from stratocast.plans import inputs
-from stratocast.plans.sqlparts import DECODED_READINGS_CTE, GRADED_CTE
+from stratocast.plans.history import dedupe_history_job
+from stratocast.plans.sqlparts import DECODED_HISTORY_CTE, DECODED_READINGS_CTE, GRADED_CTE
 from stratocast.plans.workspace import use_utc, work_path
 from stratocast.schemas import GRADED_READING
 
@@ -249,3 +250,24 @@ SELECT country, city, CAST(event_time AS DATE) AS day, count(*) AS readings,
        min(temperature) AS min_temperature, max(temperature) AS max_temperature
 FROM graded WHERE event_time IS NOT NULL GROUP BY ALL"""
 
+
+def serve_daily_weather_job(spark: SparkSession, root: str) -> DataFrame:
+    """One daily series per city: loaded history where it exists, live readings elsewhere."""
+    use_utc(spark)
+    return serving.serve_days(dedupe_history_job(spark, root), serving.live_days(inputs.graded(spark, root)))
+
+
+SERVE_DAILY_WEATHER_SQL = "WITH " + GRADED_CTE + "," + DECODED_HISTORY_CTE + """,
+_batch AS (
+  SELECT * FROM hist QUALIFY row_number() OVER (PARTITION BY country, city, date ORDER BY msg_time, msg_offset) = 1
+),
+_live AS (
+  SELECT country, city, CAST(event_time AS DATE) AS day, max(temperature) AS temp_max, min(temperature) AS temp_min, max(windspeed) AS wind_max
+  FROM graded WHERE event_time IS NOT NULL GROUP BY ALL
+)
+SELECT country, city, day, 'batch' AS source, temp_max, temp_min, wind_max FROM _batch
+WHERE country IS NOT NULL AND city IS NOT NULL AND day IS NOT NULL
+UNION ALL
+SELECT country, city, day, 'live', temp_max, temp_min, wind_max FROM _live l
+WHERE country IS NOT NULL AND city IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM _batch b WHERE b.country = l.country AND b.city = l.city AND b.day = l.day)"""

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from stratocast.config import Plausibility
 from stratocast.functions.timeparse import parse_day
-from stratocast.operators import profiles
+from stratocast.operators import profile_state, profiles
 from stratocast.operators.decode import decode_history
 from stratocast.operators.encode import records_message
 from stratocast.operators.records import climate_records
-from stratocast.schemas import ENRICHED_PROFILE, HISTORY_TABLE, SEASONAL_PROFILE
+from stratocast.schemas import ENRICHED_PROFILE, HISTORY_TABLE, PROFILE_STATE, SEASONAL_PROFILE
 from stratocast.sinks.tables import append_table, replace_table
 from stratocast.sinks.topics import publish
 from stratocast.sources.tables import read_named_table
@@ -76,6 +76,23 @@ def read_enriched(spark: SparkSession, enriched_table: str) -> DataFrame:
     return read_named_table(spark, enriched_table, ENRICHED_PROFILE).select(*profiles.ENRICHED_COLUMNS)
 
 
+def run_profile_update(spark: SparkSession, load: DataFrame, state: str, previous: str | None,
+                       enriched_table: str) -> DataFrame:
+    """Take one load of history topic records into the daily-basis profile.
+
+    The state with the load goes to the folder ``state``; ``previous`` is that of the load before, or
+    None. Older records are not read. The whole enriched table is replaced by the plausible rows.
+    Returns the rows that the load changed. A load run again writes the same folder from the same
+    ``previous`` one, so it counts once."""
+    old = spark.read.schema(PROFILE_STATE).parquet(previous) if previous else spark.createDataFrame([], PROFILE_STATE)
+    merged = profile_state.merge_states(old, profile_state.load_state(decode_history(load, keep=())))
+    merged.write.mode("overwrite").parquet(state)
+    stored = spark.read.schema(merged.schema).parquet(state)
+    rows = profile_state.profile_rows(stored)
+    replace_table(rows.where("plausible").select(*profiles.ENRICHED_COLUMNS), enriched_table)
+    return profile_state.profile_rows(stored.where("changed"))
+
+
 def run_records(spark: SparkSession, history_table: str, topic: KafkaTopic | str) -> None:
     """Publish the climate records of the landed history as one message, in one
     bounded write; nothing is published for an empty history."""

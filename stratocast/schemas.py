@@ -68,6 +68,12 @@ ENRICHED_PROFILE = T.StructType(
     SEASONAL_PROFILE.fields + [T.StructField(n, _D, True) for n in ENRICHED_STATS]
 )
 
+# Mergeable statistics behind the enriched profile.
+PROFILE_STATE = T.StructType(_struct(("country", _S), ("city", _S), ("month", _I), ("days", _L), ("alerts", _L)).fields + [
+    T.StructField(f"{measure}_{name}", t, True) for measure in ("temp", "wind")
+    for name, t in (("n", _L), ("mean", _D), ("squares", _D), ("min", _D), ("max", _D), ("sketch", T.BinaryType()))
+])
+
 BASELINE = _struct(
     ("country", _S), ("city", _S), ("month", _I), ("temp_mean", _D),
     ("wind_mean", _D), ("wind_std", _D), ("alert_probability", _D),

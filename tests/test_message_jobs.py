@@ -1,13 +1,14 @@
 """Jobs without check SQL, checked by exact round trip against the jobs whose
 rows they carry, and by properties for the watermarked and reloading streams."""
 
+import datetime as dt
 import json
 import os
 
 import pytest
 
 from stratocast.operators.decode import decode_graded_messages
-from stratocast.plans import anomalies, history, ingest, live, streams
+from stratocast.plans import anomalies, history, ingest, inputs, live, streams
 from tests.conftest import data_dir
 
 
@@ -60,12 +61,18 @@ def test_poll_messages_parse_back_to_readings(spark, root):
             assert body[k] == r[k]
 
 
+def _is_day(text):
+    try:
+        return dt.date.fromisoformat(text or "").isoformat() == text
+    except ValueError:
+        return False
+
+
 def test_history_messages_cover_the_span(spark, root):
     days = {(r.request_id, r.pos): r for r in ingest.explode_daily_job(spark, root).collect()}
     msgs = ingest.history_from_archive_job(spark, root).collect()
-    kept = [k for k, r in days.items() if r.date and "2014-01-01" <= r.date <= "2026-12-31"
-            and len(r.date) == 10]
-    assert len(msgs) <= len(kept)
+    kept = {k for k, r in days.items() if _is_day(r.date) and "2014-01-01" <= r.date <= "2026-12-31"}
+    assert {(m.request_id, m.pos) for m in msgs} == kept and len(msgs) == len(kept)
     for m in msgs:
         r, body = days[(m.request_id, m.pos)], json.loads(m.value)
         assert body == {"city": r.city, "country": r.country, "date": r.date,
@@ -75,7 +82,18 @@ def test_history_messages_cover_the_span(spark, root):
 def test_watermarked_windows_are_a_subset_of_the_batch_windows(spark, root):
     batch = {(r.window_start, r.latitude, r.longitude): r for r in live.window_stats_job(spark, root).collect()}
     out = streams.window_stats_watermarked_job(spark, root).collect()
-    assert out
+    # A window must close if a reading arrives before the watermark has passed it, and the watermark
+    # passes it in the end: both hold for readings that are on time and not among the last.
+    arrived = inputs.readings(spark, root).where("event_time is not null").select("event_time", "msg_time", "latitude", "longitude").collect()
+    end = max(r.event_time for r in arrived) - dt.timedelta(minutes=10)
+    highest, closing = dt.datetime.min, set()
+    for r in sorted(arrived, key=lambda r: r.msg_time):
+        highest = max(highest, r.event_time)
+        if r.event_time >= highest - dt.timedelta(minutes=10):
+            first = r.event_time.replace(second=0, microsecond=0)
+            closing |= {(first - dt.timedelta(minutes=k), r.latitude, r.longitude) for k in range(5)
+                        if first - dt.timedelta(minutes=k - 5) <= end}
+    assert closing and closing <= {(r.window_start, r.latitude, r.longitude) for r in out}
     for r in out:
         b = batch[(r.window_start, r.latitude, r.longitude)]
         assert 0 < r.total_wind_alerts <= b.total_wind_alerts

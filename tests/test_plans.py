@@ -5,7 +5,8 @@ import os
 
 import pytest
 
-from stratocast.plans import anomalies, history, live
+from stratocast.operators.records import climate_records
+from stratocast.plans import anomalies, history, inputs, live
 from stratocast.schemas import GRADED_READING
 from stratocast.sinks.tables import append_table
 from stratocast.sources.tables import read_table
@@ -43,8 +44,8 @@ def test_baseline_join_is_broadcast(spark, root):
 
 
 def test_records_scan_history_once_without_sorting(spark, root):
-    plan = _plan(history.climate_records_job(spark, root))
-    assert plan.count("FileScan") == 1
+    plan = _plan(climate_records(inputs.history(spark, root)))
+    assert plan.count("FileScan") == 1 and "ReadSchema: struct<value:string>" in plan
     assert "Sort " not in plan and "TakeOrdered" not in plan
 
 
