@@ -17,12 +17,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratocast.plans.workspace import work_path
+from stratocast.plans.workspace import materialize, work_path
 
 # Payloads below this size are always stored, never referred to.
 LEAST_SHARED_BYTES = 100
-# Records per archive file, so that a file can be read in one piece.
-FILE_RECORDS = 5_000
+# Records per archive file for pages of up to so many bytes, so that a file can be read in one
+# piece: it holds about 100 MB at most, or a single page.
+FILE_RECORDS = {1 << 15: 3_000, 1 << 20: 100, 1 << 31: 1}
+# Compressed bytes unpacked at a time.
+CHUNK = 1 << 16
 VERSION = re.compile(rb"WARC/1\.[01]\r\n")
 MEMBER = b"\x1f\x8b\x08"
 READ_SCHEMA = ("kind string, page_id long, url string, record_type string, refers_to long, payload binary, "
@@ -36,13 +39,14 @@ def write_archives(pages: DataFrame, path: str, fetched: str = "1970-01-01T00:00
     A missing ``html`` is an empty payload; a missing address leaves out its header, and
     control characters in one are dropped. Of the pages with equal payloads of at least
     ``LEAST_SHARED_BYTES``, the one with the smallest id holds the payload; rows that repeat
-    this id all hold it."""
+    this id all hold it. The digests that pages share are stored first: while they are few, Spark
+    sends them to the pages instead of shuffling every page's text."""
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.col(url_col), r"\p{Cntrl}", "").alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha2("html", 256)).withColumn("bytes", F.octet_length("html"))
-    first = (rows.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest")
-             .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
-    rows = rows.join(first, "digest", "left")
+    shared = materialize(rows.where(F.col("bytes") >= LEAST_SHARED_BYTES).groupBy("digest")
+                         .agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "shared")
+    rows = rows.join(shared, "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
     line = lambda name, value: F.concat(F.lit(name + ": "), value, F.lit("\r\n"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"),
@@ -60,8 +64,11 @@ def write_archives(pages: DataFrame, path: str, fetched: str = "1970-01-01T00:00
         F.lit("Content-Type: application/http; msgtype=response\r\n"),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit("\r\n"), block, F.lit("\r\n"))
     # The line separator is the second line end that closes each record.
-    (rows.select(record.alias("value")).write.option("lineSep", "\r\n")
-     .option("maxRecordsPerFile", FILE_RECORDS).text(path))
+    least = 0
+    for most, records in FILE_RECORDS.items():
+        (rows.where((F.col("bytes") >= least) & (F.col("bytes") < most)).select(record.alias("value"))
+         .write.mode("append").option("lineSep", "\r\n").option("maxRecordsPerFile", records).text(path))
+        least = most
 
 
 def _name(page: Column) -> Column:
@@ -105,16 +112,19 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
 def _member(data: bytes, at: int) -> tuple[dict, int]:
     """The record in the compressed member at ``at``, and where the member ends."""
     unpack = zlib.decompressobj(wbits=31)
+    content, end = bytearray(), at
     try:
-        content = unpack.decompress(data[at:])
+        while not unpack.eof and end < len(data):
+            content += unpack.decompress(data[end:end + CHUNK])
+            end = min(end + CHUNK, len(data))
     except zlib.error as error:
         raise ValueError(f"broken member: {error}") from None
     if not unpack.eof:
         raise ValueError("member is cut off")
-    record, length = parse_record(content, 0)
+    record, length = parse_record(bytes(content), 0)
     if length != len(content):
         raise ValueError("member holds more than one record")
-    end = len(data) - len(unpack.unused_data)
+    end -= len(unpack.unused_data)
     return record | {"start": at, "end": end}, end
 
 
