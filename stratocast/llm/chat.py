@@ -9,6 +9,7 @@ canonical JSON: sorted keys, no blanks, so that equal messages are equal text.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -17,15 +18,17 @@ from pyspark.sql import functions as F
 
 from stratocast.plans.workspace import materialize
 
-TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict}
+TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict,
+         "null": type(None)}
 
 
 def problems(value: object, schema: dict, at: str = "") -> list[str]:
-    """What is wrong with ``value`` by a JSON schema's ``type``, ``enum``, ``required``,
+    """What is wrong with ``value`` by a JSON schema's ``type`` (one or a list), ``enum``, ``required``,
     ``properties``, ``additionalProperties`` (false) and ``items``."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind != "boolean"):
-        return [f"{at or 'arguments'}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(isinstance(value, TYPES[kind]) and (kind == "boolean" or not isinstance(value, bool)) for kind in kinds):
+        return [f"{at or 'arguments'}: not of type {' or '.join(kinds)}"]
     found = [f"{at or 'arguments'}: not an allowed value"] if value not in schema.get("enum", [value]) else []
     if isinstance(value, dict):
         known = schema.get("properties", {})
@@ -41,7 +44,23 @@ def problems(value: object, schema: dict, at: str = "") -> list[str]:
 
 
 def canonical(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Sorted keys, no blanks. Half a surrogate pair, which no text can hold, stays escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def parsed(arguments: str | None) -> object:
+    """The value of a JSON text; a missing one is null. Raises ``ValueError`` for everything else:
+    also for NaN and infinities, and for values nested too deeply to be read."""
+    def unknown(name: str) -> None:
+        raise ValueError(f"{name} is not JSON")
+
+    try:
+        value = json.loads(arguments or "null", parse_constant=unknown)
+        canonical(value)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+    return value
 
 
 def order_calls(calls: DataFrame) -> DataFrame:
@@ -76,7 +95,7 @@ def format_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, s
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``; ``calls`` has ``conv_id``,
     ``turn``, ``call_id``, ``name``, ``arguments`` (JSON) and ``uses``; ``results`` has
     ``conv_id``, ``call_id`` and ``content``. A call's status is ``ok``, ``invalid`` (its
-    arguments do not fit the schema, or the tool is unknown), ``unanswered`` or ``cyclic``, in
+    arguments are no JSON or do not fit the schema, or the tool is unknown), ``unanswered`` or ``cyclic``, in
     the order invalid, cyclic, unanswered. A result without its call is ``orphaned`` and has
     no turn. Missing texts are JSON nulls; repeated rows stay repeated. No conversation is
     gathered in one task, however long."""
@@ -116,7 +135,7 @@ def format_messages(messages: DataFrame, calls: DataFrame, results: DataFrame, s
 
 def _fits(schema: dict | None, arguments: str | None) -> bool:
     try:
-        return schema is not None and not problems(json.loads(arguments or "null"), schema)
+        return schema is not None and not problems(parsed(arguments), schema)
     except ValueError:
         return False
 
@@ -127,7 +146,7 @@ def _json(part: int, role: str | None, text: str | None, call: str | None, name:
     if part == 2:
         return canonical({"role": role, "tool_call_id": call, "content": text})
     try:
-        arguments = json.loads(text or "null")
+        arguments = parsed(text)
     except ValueError:
         arguments = text  # kept as it came
     return canonical({"role": role, "tool_call": {"id": call, "name": name, "arguments": arguments}})
