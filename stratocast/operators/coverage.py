@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A place is known by its country and city or, without a city, by its coordinates.
@@ -53,3 +53,24 @@ def place_coverage(places: DataFrame, located: DataFrame, polls: DataFrame, read
         "place_id", "feed", "city", "country", own("latitude", "_lat"), own("longitude", "_lon"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS[:2]], "last_event_time",
         *[F.coalesce(c, F.lit(0)).alias(c) for c in COUNTS[2:]])
+
+
+def missing_ranges(located: DataFrame, history: DataFrame, start: str, end: str) -> DataFrame:
+    """The longest runs of days from ``start`` to ``end`` that no ``history`` row has, for every city
+    of ``located`` (country, city, latitude, longitude), which may repeat a city.
+
+    Columns: country, city, ``start_date``, ``end_date``, ``days``, latitude, longitude. A city
+    without history misses the whole span. A city's loaded days are reduced to distinct ones
+    first, so the window meets no more rows of a city than the span has days."""
+    cities = (located.dropna(subset=["country", "city"]).groupBy("country", "city")
+              .agg(F.max(F.struct("latitude", "longitude")).alias("_at")))
+    low, high = F.lit(start).cast("date"), F.lit(end).cast("date")
+    loaded = history.where(F.col("day").between(low, high)).select("country", "city", "day").distinct()
+    # The days around the span bound its first and last gap.
+    edges = cities.select("country", "city", F.explode(F.array(F.date_sub(low, 1), F.date_add(high, 1))).alias("day"))
+    days = edges.unionByName(loaded.join(cities, ["country", "city"], "left_semi"))
+    following = F.lead("day").over(Window.partitionBy("country", "city").orderBy("day"))
+    gaps = days.withColumn("_next", following).where(F.datediff("_next", "day") > 1)
+    return gaps.join(cities, ["country", "city"]).select(
+        "country", "city", F.date_add("day", 1).alias("start_date"), F.date_sub("_next", 1).alias("end_date"),
+        (F.datediff("_next", "day") - 1).cast("long").alias("days"), "_at.latitude", "_at.longitude")

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from stratocast.functions.jsoncodec import READ_TIMESTAMP_FORMAT, with_json_object
 from stratocast.functions.timeparse import parse_day, parse_event_time
 from stratocast.schemas import (
-    ANOMALY_ARCHIVE, GRADED_READING, HISTORY_FIELDS, HISTORY_NUMERIC, READING_FIELDS, READING_NUMERIC,
+    ANOMALY_ARCHIVE, GRADED_READING, HISTORY_FIELDS, HISTORY_NUMERIC, LEVEL_CHANGE, READING_FIELDS, READING_NUMERIC,
 )
 
 
@@ -75,6 +75,11 @@ def decode_anomaly_messages(records: DataFrame) -> DataFrame:
     return _decoded_messages(records, [f for f in ANOMALY_ARCHIVE.fields if f.name not in ("msg_offset", "year", "month")])
 
 
+def decode_notifications(records: DataFrame) -> DataFrame:
+    """Notification messages -> changes of alert levels, keyed by source offset."""
+    return _decoded_messages(records, LEVEL_CHANGE.fields)
+
+
 def _decoded_messages(records: DataFrame, fields: list[T.StructField]) -> DataFrame:
     parsed = F.from_json("value", T.StructType(fields),
                          {"timestampFormat": READ_TIMESTAMP_FORMAT, "timeZone": "UTC"})

@@ -81,19 +81,14 @@ def poll_messages(readings: DataFrame) -> DataFrame:
     City feed (city present): city, country, latitude, longitude, temperature,
     windspeed, winddirection, time with coordinates as JSON numbers. Coordinate feed
     (no city): latitude and longitude as JSON strings, then the same four fields.
-    Missing measures are written as JSON null. The union keeps every row of both feeds.
+    Missing measures are written as JSON null. Every row of both feeds is kept, in one scan.
     """
     measures = ("temperature", "windspeed", "winddirection", "time")
-    city = readings.filter(F.col("city").isNotNull()).select(
-        "poll_id", F.lit("city").alias("feed"),
-        to_json_message("city", "country", "latitude", "longitude", *measures,
-                        keep_nulls=True).alias("value"))
-    coords = readings.filter(F.col("city").isNull()).select(
-        "poll_id", F.lit("coords").alias("feed"),
-        to_json_message(F.col("latitude").cast("string").alias("latitude"),
-                        F.col("longitude").cast("string").alias("longitude"), *measures,
-                        keep_nulls=True).alias("value"))
-    return merge_feeds(city, coords)
+    named = F.col("city").isNotNull()
+    city = to_json_message("city", "country", "latitude", "longitude", *measures, keep_nulls=True)
+    coords = to_json_message(F.col("latitude").cast("string").alias("latitude"),
+                             F.col("longitude").cast("string").alias("longitude"), *measures, keep_nulls=True)
+    return readings.select("poll_id", F.when(named, "city").otherwise("coords").alias("feed"), F.when(named, city).otherwise(coords).alias("value"))
 
 
 def merge_feeds(*feeds: DataFrame) -> DataFrame:

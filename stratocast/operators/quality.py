@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from stratocast.config import LATE_AFTER_SECONDS, LEVEL_0, LEVEL_1, LEVEL_2
 from stratocast.functions.timeparse import calendar_month, parse_day
 from stratocast.operators.decode import decode_readings
-from stratocast.operators.ingest import explode_daily, parse_current
+from stratocast.operators.ingest import parse_current
 from stratocast.schemas import ARCHIVE_PAYLOAD, TOPIC_RECORD
 from stratocast.sinks.tables import replace_table
 from stratocast.sources.tables import read_table
@@ -216,39 +216,24 @@ def archive_quality(responses: DataFrame) -> DataFrame:
     tail counts as NULL), unusable dates, the first and last valid day, and the days
     between them with no element.
 
-    The per-day counts come from the exploded days (one aggregate per response,
-    combined map-side); array lengths come from the response itself, so responses
-    without daily data are reported too.
+    Each payload is parsed once and all counts come from its own arrays, without a shuffle.
     """
     daily = F.from_json(F.col("payload"), ARCHIVE_PAYLOAD).getField("daily")
-    n = F.size(F.col("_d.time"))
-    short = sum(
-        F.when(F.coalesce(F.size(F.col(f"_d.{a}")), F.lit(0)) < n, 1).otherwise(0)
-        for a in ("temperature_2m_max", "temperature_2m_min", "windspeed_10m_max"))
-    heads = responses.select("request_id", "city", "country", daily.alias("_d")).select(
-        "request_id", "city", "country",
-        F.col("_d.time").isNotNull().alias("has_daily"),
-        F.when(F.col("_d.time").isNotNull(), n).otherwise(0).cast("bigint").alias("days"),
-        F.when(F.col("_d.time").isNotNull(), short).otherwise(0).cast("bigint").alias("short_arrays"),
-    )
-    day = parse_day(F.col("date"))
-    per_day = explode_daily(responses).withColumn("_day", day).groupBy("request_id").agg(
-        F.count(F.when(F.col("temp_max").isNull(), 1)).alias("null_temp_max"),
-        F.count(F.when(F.col("temp_min").isNull(), 1)).alias("null_temp_min"),
-        F.count(F.when(F.col("wind_max").isNull(), 1)).alias("null_wind_max"),
-        F.count(F.when(F.col("_day").isNull(), 1)).alias("bad_dates"),
-        F.min("_day").alias("first_day"), F.max("_day").alias("last_day"),
-        F.count_distinct("_day").alias("_distinct"),
-    )
-    out = heads.join(per_day, "request_id", "left")
-    span = F.datediff("last_day", "first_day") + 1
-    return out.select(
-        "request_id", "city", "country", "has_daily", "days", "short_arrays",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("null_temp_max", "null_temp_min", "null_wind_max", "bad_dates")],
-        "first_day", "last_day",
-        F.coalesce(span - F.col("_distinct"), F.lit(0)).cast("bigint").alias("missing_days"),
-    )
+    n = F.coalesce(F.size("_d.time"), F.lit(0))
+    measures = {"null_temp_max": "temperature_2m_max", "null_temp_min": "temperature_2m_min", "null_wind_max": "windspeed_10m_max"}
+    sizes = [F.coalesce(F.size(f"_d.{a}"), F.lit(0)) for a in measures.values()]
+    short = sum((F.when(size < n, 1).otherwise(0) for size in sizes), F.lit(0))
+    usable = lambda a: F.size(F.filter(F.slice(f"_d.{a}", F.lit(1), n), lambda v: v.try_cast("double").isNotNull()))
+    parsed = (responses.select("request_id", "city", "country", F.explode(F.array(daily)).alias("_d"))
+              .withColumn("_days", F.array_compact(F.transform("_d.time", parse_day))))
+    first, last = F.array_min("_days"), F.array_max("_days")
+    counts = {"days": n, "short_arrays": F.when(n > 0, short).otherwise(0),
+              **{name: n - F.coalesce(usable(a), F.lit(0)) for name, a in measures.items()},
+              "bad_dates": n - F.coalesce(F.size("_days"), F.lit(0))}
+    return parsed.select(
+        "request_id", "city", "country", F.col("_d.time").isNotNull().alias("has_daily"),
+        *[c.cast("bigint").alias(name) for name, c in counts.items()], first.alias("first_day"), last.alias("last_day"),
+        F.coalesce(F.datediff(last, first) + 1 - F.size(F.array_distinct("_days")), F.lit(0)).cast("bigint").alias("missing_days"))
 
 
 def rows_per_day(stores: dict[str, tuple[DataFrame, str]]) -> DataFrame:

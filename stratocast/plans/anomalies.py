@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stratocast.operators import anomalies, episodes, feeds, quality
+from stratocast.operators import anomalies, backtest, conform, episodes, feeds, quality
 from stratocast.operators.dedupe import earliest_copies
 from stratocast.operators.encode import anomaly_messages
 from stratocast.operators.profiles import anomaly_baseline
 from stratocast.plans import inputs
-from stratocast.plans.history import enriched_profile
+from stratocast.plans.history import dedupe_history_job, enriched_profile
 from stratocast.plans.sqlparts import (
-    ENRICHED_CTE, ENRICHED_DAILY_CTE, GRADED_CTE, classified_cte,
+    DECODED_HISTORY_CTE, ENRICHED_CTE, ENRICHED_DAILY_CTE, GRADED_CTE, classified_cte,
 )
 from stratocast.plans.workspace import materialize, use_utc
 
@@ -170,3 +170,40 @@ _numbered AS (
 SELECT arg_min(msg_offset, (event_time, msg_time, msg_offset)) AS first_offset, country, city, variable,
        min(event_time) AS start_time, max(event_time) AS end_time, count(*) AS readings, max(gap) AS largest_gap
 FROM _numbered WHERE variable IS NOT NULL GROUP BY country, city, variable, run""")
+
+
+def conform_readings_job(spark: SparkSession, root: str) -> DataFrame:
+    """Graded live readings with the history's spelling of their place names."""
+    use_utc(spark)
+    return conform.conform_names(inputs.graded(spark, root), baseline(spark, root)).select(
+        "msg_offset", "raw_country", "raw_city", "country", "city", "match", "event_time", "temperature", "windspeed",
+        "wind_alert_level", "heat_alert_level")
+
+
+def backtest_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Days of each past year that the anomaly rules would have reported, judged by the years before."""
+    use_utc(spark)
+    return backtest.backtest_rules(dedupe_history_job(spark, root))
+
+
+BACKTEST_RULES_SQL = "WITH " + DECODED_HISTORY_CTE + """,
+_days AS (
+  SELECT country, city, year(day) AS year, month(day) AS month, temp_max, wind_max FROM (
+    SELECT * FROM hist QUALIFY row_number() OVER (PARTITION BY country, city, date ORDER BY msg_time, msg_offset) = 1)
+  WHERE country IS NOT NULL AND city IS NOT NULL AND day IS NOT NULL
+),
+_base AS (
+  SELECT y.country, y.city, y.month, y.year, avg(d.temp_max) AS temp_mean, avg(d.wind_max) AS wind_mean, stddev_samp(d.wind_max) AS wind_std,
+         avg(CASE WHEN d.temp_max >= 25 OR d.wind_max >= 20 THEN 1.0 ELSE 0.0 END) AS alert_probability
+  FROM (SELECT DISTINCT country, city, month, year FROM _days) y
+  JOIN _days d ON d.country = y.country AND d.city = y.city AND d.month = y.month AND d.year < y.year
+  GROUP BY ALL HAVING avg(d.temp_max) BETWEEN -50 AND 60 AND avg(d.wind_max) BETWEEN 0 AND 60
+),
+_judged AS (
+  SELECT d.*, round(abs(temp_max - temp_mean), 6) > 5 AS t, round(wind_max, 6) > round(wind_mean + 2 * wind_std, 6) AS w,
+         (wind_max IS NULL OR wind_max >= 10) AND round(alert_probability, 6) < 0.2 AS a
+  FROM _days d JOIN _base b USING (country, city, month, year)
+)
+SELECT country, city, CAST(year AS INTEGER) AS year, count(*) AS days, count(*) FILTER (WHERE t) AS temperature,
+       count(*) FILTER (WHERE w AND t IS NOT TRUE) AS wind, count(*) FILTER (WHERE a AND t IS NOT TRUE AND w IS NOT TRUE) AS alert
+FROM _judged GROUP BY ALL"""

@@ -13,12 +13,13 @@ from stratocast.operators.dedupe import earliest_copies
 from stratocast.operators.encode import records_message
 from stratocast.operators.profile_state import profile_rows
 from stratocast.operators.records import climate_records
+from stratocast.operators.repair import convert_fahrenheit
 from stratocast.plans import inputs, stages
 from stratocast.plans.sqlparts import (
     DECODED_HISTORY_CTE, ENRICHED_CTE, ENRICHED_DAILY_CTE, PROFILE_CTE,
 )
 from stratocast.plans.workspace import materialize, use_utc, work_path
-from stratocast.schemas import DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE, PROFILE_STATE
+from stratocast.schemas import CLEAN_HISTORY, DECODED_HISTORY, ENRICHED_PROFILE, HISTORY_TABLE, PROFILE_STATE
 from stratocast.sinks.tables import replace_table
 from stratocast.sinks.topics import publish
 from stratocast.sources.tables import read_named_table
@@ -315,3 +316,35 @@ _rows AS (
   GROUP BY ALL
 )
 SELECT *, coalesce(avg_temperature BETWEEN -50 AND 60 AND avg_wind_speed BETWEEN 0 AND 60, false) AS plausible FROM _rows"""
+
+
+def repair_history_job(spark: SparkSession, root: str) -> DataFrame:
+    """The daily history rebuilt as one clean table: repeated loads removed, °F months converted, and
+    rows with unusable dates set aside in a table of their own."""
+    use_utc(spark)
+    work = work_path(spark, "clean_history")
+    days = materialize(dedupe_history_job(spark, root), "days")
+    days.where("day is null").write.parquet(f"{work}/quarantine")
+    clean = convert_fahrenheit(days.where("day is not null"), inputs.history(spark, root))
+    columns = [f.name for f in CLEAN_HISTORY.fields]
+    replace_table(clean.select(*columns), f"{work}/history")
+    return read_named_table(spark, f"{work}/history", CLEAN_HISTORY).select(*columns)
+
+
+REPAIR_HISTORY_SQL = "WITH " + DECODED_HISTORY_CTE + """,
+_m AS (
+  SELECT country, city, year(day) * 12 + month(day) AS month, avg(temp_max) AS mean
+  FROM hist WHERE day IS NOT NULL AND temp_max IS NOT NULL GROUP BY ALL
+),
+_n AS (
+  SELECT m.*, (SELECT avg(o.mean) FROM _m o WHERE o.country IS NOT DISTINCT FROM m.country
+                 AND o.city IS NOT DISTINCT FROM m.city AND abs(o.month - m.month) = 1) AS near
+  FROM _m m
+),
+_wrong AS (SELECT * FROM _n WHERE mean > near AND abs((mean - 32) / 1.8 - near) < abs(mean - near)),
+_days AS (SELECT * FROM hist QUALIFY row_number() OVER (PARTITION BY country, city, date ORDER BY msg_time, msg_offset) = 1)
+SELECT d.msg_offset, d.country, d.city, d.day, CASE WHEN w.month IS NULL THEN d.temp_max ELSE (d.temp_max - 32) / 1.8 END AS temp_max,
+       CASE WHEN w.month IS NULL THEN d.temp_min ELSE (d.temp_min - 32) / 1.8 END AS temp_min, d.wind_max, w.month IS NOT NULL AS converted
+FROM _days d LEFT JOIN _wrong w ON d.country IS NOT DISTINCT FROM w.country AND d.city IS NOT DISTINCT FROM w.city
+  AND year(d.day) * 12 + month(d.day) = w.month
+WHERE d.day IS NOT NULL"""

@@ -281,3 +281,25 @@ SELECT p.place_id, p.feed, p.city, p.country, coalesce(r.latitude, p.latitude) A
        (SELECT count(DISTINCT day) FROM hist s WHERE p.feed = 'city' AND s.city = p.city AND s.country = p.country) AS history_days,
        (SELECT count(*) FROM baseline s WHERE p.feed = 'city' AND s.city = p.city AND s.country = p.country) AS baseline_months
 FROM places p LEFT JOIN resolved r USING (place_id)"""
+
+
+def backfill_plan_job(spark: SparkSession, root: str) -> DataFrame:
+    """Work list of the history downloader: the date ranges that every configured city still lacks."""
+    use_utc(spark)
+    located = ingest.resolve_locations(inputs.table(spark, root, "places"), inputs.table(spark, root, "geocoder_responses"))
+    return coverage.missing_ranges(located, inputs.history(spark, root), HISTORY_START, HISTORY_END)
+
+
+BACKFILL_PLAN_SQL = "WITH " + DECODED_HISTORY_CTE + "," + _RESOLVED_CTE + """,
+_cities AS (
+  SELECT country, city, max(latitude) AS latitude, max(longitude) AS longitude FROM resolved
+  WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY ALL
+),
+_missing AS (
+  SELECT c.country, c.city, CAST(d AS DATE) AS day FROM _cities c, range(DATE '2014-01-01', DATE '2027-01-01', INTERVAL 1 DAY) r(d)
+  EXCEPT SELECT country, city, day FROM hist
+),
+_runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY country, city ORDER BY day) AS INTEGER) AS run FROM _missing)
+SELECT country, city, min(day) AS start_date, max(day) AS end_date, count(*) AS days,
+       any_value(c.latitude) AS latitude, any_value(c.longitude) AS longitude
+FROM _runs JOIN _cities c USING (country, city) GROUP BY country, city, run"""

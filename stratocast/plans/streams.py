@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from stratocast.config import WindowSpec
 from stratocast.operators import quality
-from stratocast.operators.decode import decode_anomaly_messages, decode_graded_messages
+from stratocast.operators.decode import decode_anomaly_messages, decode_graded_messages, decode_notifications
 from stratocast.operators.profiles import anomaly_baseline
 from stratocast.plans import anomalies, inputs
 from stratocast.plans.history import enriched_profile, write_enriched
@@ -32,6 +32,7 @@ from stratocast.streaming.jobs import (
     graded_stream, graded_topic_stream, read_feeds, read_updates, run_anomalies, run_archive, run_feeds,
     run_grading, run_window_stats,
 )
+from stratocast.streaming.notify import run_notifications
 
 GRADED_COLUMNS = tuple(f.name for f in GRADED_READING.fields)
 WINDOW_COLUMNS = tuple(f.name for f in WINDOW_STATS.fields)
@@ -363,3 +364,33 @@ _rows AS (
 SELECT day, CAST(sum(g) AS BIGINT) AS graded, CAST(sum(g) AS BIGINT) AS archived, CAST(sum(w) AS BIGINT) AS window_rows,
        CAST(sum(a) AS BIGINT) AS anomaly_messages, CAST(sum(a) AS BIGINT) AS anomaly_rows
 FROM _rows GROUP BY day"""
+
+
+def alert_notifications_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a city's wind or heat alert level, as the notification topic holds it. The live
+    topic arrives range by range; the job is stopped after each and resumes on its checkpoint."""
+    use_utc(spark)
+    work = work_path(spark, "notifications")
+    for _ in _arrivals(spark, root, f"{work}/live"):
+        drills.run_to_end(lambda trigger: run_notifications(
+            spark, f"{work}/live", f"{work}/notifications", f"{work}/checkpoint", starting="earliest", trigger=trigger))
+    return decode_notifications(read_topic(spark, f"{work}/notifications"))
+
+
+ALERT_NOTIFICATIONS_SQL = "WITH " + GRADED_CTE + """,
+_levels AS (
+  SELECT msg_offset, msg_time, 'wind' AS measure, country, city, event_time, wind_alert_level AS level, windspeed AS value
+  FROM graded WHERE windspeed IS NOT NULL
+  UNION ALL
+  SELECT msg_offset, msg_time, 'heat', country, city, event_time, heat_alert_level, temperature FROM graded WHERE temperature IS NOT NULL
+),
+_ordered AS (
+  SELECT *, max(event_time) OVER (PARTITION BY country, city, measure ORDER BY msg_time, msg_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM _levels WHERE country IS NOT NULL AND city IS NOT NULL AND event_time IS NOT NULL
+),
+_counted AS (
+  SELECT *, lag(level, 1, 'level_0') OVER (PARTITION BY country, city, measure ORDER BY msg_time, msg_offset) AS old_level
+  FROM _ordered WHERE latest IS NULL OR event_time > latest
+)
+SELECT msg_offset, measure, country, city, event_time, old_level, level AS new_level, value FROM _counted WHERE level <> old_level"""

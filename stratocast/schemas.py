@@ -55,6 +55,12 @@ HISTORY_TABLE = _struct(
     ("temp_max", _D), ("temp_min", _D), ("wind_max", _D),
 )
 
+# The daily history after its repair.
+CLEAN_HISTORY = _struct(
+    ("msg_offset", _L), ("country", _S), ("city", _S), ("day", _DT),
+    ("temp_max", _D), ("temp_min", _D), ("wind_max", _D), ("converted", T.BooleanType()),
+)
+
 SEASONAL_PROFILE = _struct(
     ("country", _S), ("city", _S), ("month", _I),
     ("avg_temperature", _D), ("avg_wind_speed", _D), ("alert_probability", _D),
@@ -94,6 +100,11 @@ WINDOW_STATS = _struct(
     ("avg_temperature", _D), ("min_temperature", _D), ("max_temperature", _D),
 )
 
+# A change of a city's alert level, as notified.
+LEVEL_CHANGE = _struct(
+    ("measure", _S), ("country", _S), ("city", _S), ("event_time", _TS), ("old_level", _S), ("new_level", _S), ("value", _D),
+)
+
 # One row of a dashboard list as it stood after a micro-batch.
 FEED_ENTRY = _struct(
     ("batch_id", _L), ("feed", _S), ("rank", _I), ("msg_offset", _L), ("msg_time", _TS), ("city", _S), ("country", _S),
