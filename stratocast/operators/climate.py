@@ -60,3 +60,27 @@ def alert_spells(days: DataFrame, rule: DailyAlert = DailyAlert()) -> DataFrame:
             .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"),
                  F.max("temp_max").alias("max_temperature"), F.max("wind_max").alias("max_wind"))
             .drop("_run"))
+
+
+def forecast_year(days: DataFrame, year: int, reach: int = 15) -> DataFrame:
+    """Expected daily maximum temperature of every city on each day of ``year``: the mean over all
+    earlier years of the days at most ``reach`` calendar days away, across the turn of the year too. It
+    follows the season within a month, which the monthly ``baseline`` beside it cannot.
+
+    Only months with an earlier day of the city are forecast; a day without one within reach gets the
+    baseline. The history is first reduced to a row per city and calendar day."""
+    known = days.dropna(subset=[*CITY, "day", "temp_max"]).where(F.year("day") < year)
+    # Position in a leap year, so that a date has the same one every year.
+    place = F.dayofyear(F.make_date(F.lit(2024), F.month("day"), F.day("day")))
+    daily = known.groupBy(*CITY, F.month("day").alias("month"), place.alias("place")).agg(
+        F.sum("temp_max").alias("total"), F.count("*").alias("n"))
+    months = daily.groupBy(*CITY, "month").agg((F.sum("total") / F.sum("n")).alias("baseline"))
+    first = F.make_date(F.lit(year), F.col("month"), F.lit(1))
+    wanted = (months.withColumn("day", F.explode(F.sequence(first, F.last_day(first))))
+              .select(*CITY, "day", "baseline", place.alias("place"), F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("n")))
+    # Days near the turn of the year also count on its other side.
+    around = daily.withColumn("place", F.explode(F.array(F.col("place") - 366, "place", F.col("place") + 366)))
+    near = Window.partitionBy(*CITY).orderBy("place").rangeBetween(-reach, reach)
+    summed = (wanted.unionByName(around.drop("month"), allowMissingColumns=True)
+              .withColumns({"_total": F.sum("total").over(near), "_n": F.sum("n").over(near)}).where(F.col("day").isNotNull()))
+    return summed.select(*CITY, "day", F.coalesce(F.try_divide("_total", "_n"), "baseline").alias("forecast"), "baseline")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stratocast.operators import climate
 from stratocast.plans import inputs
-from stratocast.plans.history import dedupe_history_job
+from stratocast.plans.history import dedupe_history_job, repair_history_job
 from stratocast.plans.sqlparts import DECODED_HISTORY_CTE
 from stratocast.plans.workspace import use_utc
 
@@ -81,3 +81,9 @@ _spells AS (SELECT *, sum(starts) OVER (PARTITION BY country, city ORDER BY day)
 SELECT country, city, min(day) AS first_day, max(day) AS last_day, count(*) AS days,
        max(temp_max) AS max_temperature, max(wind_max) AS max_wind
 FROM _spells GROUP BY country, city, spell"""
+
+
+def forecast_year_job(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast of every city's daily maximum temperature for 2026 from its repaired history."""
+    use_utc(spark)
+    return climate.forecast_year(repair_history_job(spark, root), 2026)
