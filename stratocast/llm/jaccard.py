@@ -4,8 +4,12 @@ Two documents can only be similar if their shingle sets share at least T members
 is a T-occurrence search over the inverted lists of the shingles. As in DivideSkip, the
 lists are divided by length: each document looks for partners only in its shortest lists,
 which Spark merges by shingle, and keeps those that occur there often enough to still reach
-T. For these few, its long lists are not merged but probed: a binary search of the partner's
-sorted set tells which of them hold it.
+T. For these few, its long lists are not merged but probed: a binary search tells which of
+them hold the partner.
+
+Spark first tries each list's smallest document against the others, which joins most groups
+of copies. Documents that still share lists across groups are gathered in families, and each
+family is compared block by block inside tasks (``families``), which return only links.
 
 Which lists are long is read from a table of ``COUNTERS`` shingle counts over all documents.
 The table only fixes an order, so counts shared by several shingles cost time, not links.
@@ -24,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stratocast.llm.components import connected_components
+from stratocast.llm.families import family_blocks, links_in_blocks
 from stratocast.llm.shingles import shingle_set
 from stratocast.plans.workspace import materialize
 
@@ -63,9 +68,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     component = connected_components(links)
 
     # Then whatever the lists still hold of different components.
-    rest = materialize(_apart(shared, component, percent).join(tried, ["a", "b"], "left_anti"), "pairs")
-    if not rest.isEmpty():
-        component = connected_components(links.unionByName(_reaching(rest, rows, words, percent)))
+    blocks = materialize(family_blocks(_open_lists(shared, component), _least_meetings(F.col("size"), percent)), "blocks")
+    if not blocks.isEmpty():
+        found = links_in_blocks(blocks, _sets_of(blocks.select(F.col("node").alias("doc")), rows, words), percent)
+        component = connected_components(
+            component.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
     classes = nodes.select("same", "node").join(component, "node", "left") \
         .select("same", F.coalesce("component", "node").alias("component"))
     return (sets.select("doc", "size", "same").join(classes, "same", "left")
@@ -152,11 +159,15 @@ def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(collect, "doc long, members binary")
 
 
+def _sets_of(wanted: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """The stored sets of the documents in ``wanted``; other texts are not read into sets."""
+    texts = rows.join(wanted.distinct(), "doc", "left_semi").dropDuplicates(["doc"])
+    return materialize(_whole_sets(texts, words), "sets")
+
+
 def _reaching(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity. Only texts of documents in a pair
-    are read into sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    members = materialize(_whole_sets(rows.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]), words), "sets")
+    """The pairs (a, b) whose sets reach the similarity."""
+    members = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), rows, words)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,17 +188,17 @@ def _reaching(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Da
     return materialize(found.select("a", "b", "left", "right").mapInArrow(probe, "a long, b long"), "links")
 
 
-def _apart(shared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a < b) of documents of different components that meet in enough short lists."""
-    placed = (shared.drop("leader").join(component, "node", "left")
+def _open_lists(shared: DataFrame, component: DataFrame) -> DataFrame:
+    """The short lists that hold documents of several components, with each one's component."""
+    placed = (shared.join(component, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
-    open_lists = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                  .where("low < high").select("shingle"))
-    placed = materialize(placed.join(open_lists, "shingle"), "lists")
-    left = placed.select("shingle", F.col("node").alias("a"), F.col("size").alias("m"), F.col("component").alias("c"))
-    right = placed.select("shingle", F.col("node").alias("b"), F.col("size").alias("n"), F.col("component").alias("d"))
-    fits = F.expr(f"a < b and c != d and 100 * least(m, n) >= {percent} * greatest(m, n)")
-    smaller = F.least("m", "n")
-    needed = F.least(F.ceil(smaller * percent / 100), F.greatest(F.lit(MEETINGS), F.floor(smaller / SHINGLES_A_MEETING)))
-    return (left.join(right, "shingle").where(fits).groupBy("a", "b", "m", "n").count()
-            .where(F.col("count") >= needed).select("a", "b"))
+    several = (placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+               .where("low < high").select("shingle"))
+    return materialize(placed.join(several, "shingle"), "lists")
+
+
+def _least_meetings(size: Column, percent: int) -> Column:
+    """Short lists in which a document of this size meets every document it links with."""
+    smaller = F.ceil(size * percent / 100)
+    return F.least(F.ceil(smaller * percent / 100),
+                   F.greatest(F.lit(MEETINGS), F.floor(smaller / SHINGLES_A_MEETING)))
