@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from stratocast.plans.workspace import materialize
 
-# Shingles in a block, on average. A longer document has a block mostly to itself.
-BLOCK_SHINGLES = 100_000
+# Shingles in a block, on average: 8 MB. Smaller blocks spread a family over more tasks, but
+# send each document to more of them.
+BLOCK_SHINGLES = 1_000_000
 
 
 def family_blocks(lists: DataFrame, least: Column) -> DataFrame:
     """The pairs of blocks in which documents must be compared: a row per document, pair
-    (``family``, ``block``, ``other``) and side (``asks``: in the block that searches the other).
+    (``family``, ``block``, ``other``). Documents that ask are compared with those that are ``held``;
+    where a block meets itself, they are both.
 
     ``lists`` has a row per list and document: ``shingle``, ``node``, ``size``, ``leader`` and
     ``component``. ``least`` gives the lists a document shares with any partner, from ``size``."""
@@ -45,22 +47,26 @@ def family_blocks(lists: DataFrame, least: Column) -> DataFrame:
     plan = (parts.groupBy("family").agg(F.max(F.struct("size", "component")).alias("core"), F.sum("size").alias("all"))
             .where(F.col("all") > F.col("core.size"))
             .select("family", F.col("core.component").alias("core"),
-                    F.ceil(F.col("core.size") / BLOCK_SHINGLES).alias("cores"),
+                    "all", F.ceil(F.col("core.size") / BLOCK_SHINGLES).alias("cores"),
                     F.ceil((F.col("all") - F.col("core.size")) / BLOCK_SHINGLES).alias("rests")))
-    is_core = F.col("component") == F.col("core")
-    own = F.pmod(F.xxhash64("node"), F.when(is_core, F.col("cores")).otherwise(F.col("rests")))
-
-    def pairs(first: Column, last: Column, block, other, asks: bool) -> Column:
-        return F.transform(F.sequence(first, last), lambda k: F.struct(
-            block(k).alias("block"), other(k).alias("other"), F.lit(asks).alias("asks")))
-
-    mine, zero = F.col("own"), F.lit(0).cast("long")
-    of_core = pairs(zero, F.col("rests") - 1, lambda k: mine, lambda k: k, False)
-    of_rest = F.concat(pairs(zero, mine, lambda k: F.col("cores") + mine, lambda k: k, False),
-                       pairs(zero, F.col("cores") - 1, lambda k: k, lambda k: mine, True),
-                       pairs(mine, F.col("rests") - 1, lambda k: F.col("cores") + k, lambda k: mine, True))
-    return (members.join(plan, "family").withColumn("own", own)
-            .withColumn("pair", F.explode(F.when(is_core, of_core).otherwise(of_rest)))
+    # A family that fits one block needs none for its core.
+    plan = (plan.withColumn("small", F.col("all") <= BLOCK_SHINGLES)
+            .select("family", "core", F.when(F.col("small"), 0).otherwise(F.col("cores")).alias("cores"),
+                    F.when(F.col("small"), 1).otherwise(F.col("rests")).alias("rests")))
+    is_core = (F.col("component") == F.col("core")) & (F.col("cores") > 0)
+    own, cores = F.col("own"), F.col("cores")
+
+    def pair(block: Column, other: Column, held: Column, asks: Column) -> Column:
+        return F.struct(block.alias("block"), other.alias("other"), held.alias("held"), asks.alias("asks"))
+
+    rests = F.sequence(F.lit(0).cast("long"), F.col("rests") - 1)
+    of_core = F.transform(rests, lambda k: pair(own, k, F.lit(True), F.lit(False)))
+    among_rest = F.transform(rests, lambda k: pair(cores + F.greatest(own, k), F.least(own, k), own >= k, own <= k))
+    with_core = F.transform(F.filter(F.sequence(F.lit(0).cast("long"), cores), lambda k: k < cores),
+                            lambda k: pair(k, own, F.lit(False), F.lit(True)))
+    return (members.join(plan, "family")
+            .withColumn("own", F.pmod(F.xxhash64("node"), F.when(is_core, cores).otherwise(F.col("rests"))))
+            .withColumn("pair", F.explode(F.when(is_core, of_core).otherwise(F.concat(among_rest, with_core))))
             .select("family", "pair.*", "node", "component"))
 
 
@@ -79,13 +85,12 @@ def links_in_blocks(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFra
 def _compare(rows: pa.Table, percent: int) -> pa.Table:
     """Links between the documents that ask and the others, as few as join their components."""
     node, label = rows["node"].to_numpy(), rows["component"].to_numpy().copy()
-    asks = rows["asks"].to_numpy()
+    held, asking = (np.flatnonzero(rows[side].to_numpy()) for side in ("held", "asks"))
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["members"]]
-    held = np.flatnonzero(~asks)
     links = []
-    if len(held) and len(held) < len(node):
+    if len(held) and len(asking):
         lists = Lists([sets[k] for k in held])
-        for k in np.flatnonzero(asks):
+        for k in asking:
             near = held[lists.similar(sets[k], label[held] != label[k], percent)]
             joined, first = np.unique(label[near], return_index=True)
             links += [(node[k], node[n]) for n in near[first]]

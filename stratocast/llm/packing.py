@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from stratocast.plans.workspace import materialize
 LOT_PIECES = 100_000
 # Token bytes a task sends on at once.
 BATCH_BYTES = 16_000_000
+# Bytes of consecutive pieces packed together where they lie.
+LOT_BYTES = 64_000_000
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, id_bytes: int = 4,
@@ -150,6 +153,40 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", lot_piece
             .groupBy("lot_").applyInPandas(fill, f"{columns}, sequence_id long, offset long"))
 
 
+def pack_in_place(pieces: DataFrame, capacity: int, length_col: str = "length",
+                  lot_bytes: int = LOT_BYTES) -> DataFrame:
+    """Like ``pack``, for pieces that carry their tokens: consecutive pieces of a partition are
+    packed together, so that nothing is stored or shuffled and sequences follow the order of
+    the corpus. Each lot and each partition wastes at most about one sequence."""
+    pieces = pieces.drop("sequence_id", "offset")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 40
+        lot, size = [], 0
+
+        def placed() -> list[pa.RecordBatch]:
+            nonlocal first
+            table = pa.Table.from_batches(lot)
+            sequence, offset = place(table[length_col].to_numpy(), capacity)
+            table = (table.append_column("sequence_id", pa.array(first + sequence))
+                     .append_column("offset", pa.array(offset)))
+            first += int(sequence.max()) + 1
+            return table.to_batches()
+
+        for batch in batches:
+            if batch.num_rows:
+                lot.append(batch)
+                size += batch.nbytes
+            if size >= lot_bytes:
+                yield from placed()
+                lot, size = [], 0
+        if lot:
+            yield from placed()
+
+    return pieces.mapInArrow(fill, f"{columns}, sequence_id long, offset long")
+
+
 def sequences(packed: DataFrame, tokens_col: str = "tokens") -> DataFrame:
     """The training sequences themselves: ``sequence_id`` and the joined token bytes of its
     pieces, in order. A sequence is never longer than the capacity it was packed for."""
