@@ -29,16 +29,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources up to twice."""
-    counted = materialize(docs.withColumn("n_tokens", tokens.n_tokens(F.col("text"), jobs.word_tokenizer())), "counts")
-    return mixing.mixed(counted, F.col("n_tokens"), max_repeats=2.0).select(*docs.columns)
+    """Every document at least once, those of small sources up to twice, in the order of the
+    mixture's blocks. Tokens are counted once, for the weights."""
+    drawn = mixing.mixed(docs, tokens.n_tokens(F.col("text"), jobs.word_tokenizer()), max_repeats=2.0)
+    order = ["block", "place"]
+    return drawn.repartitionByRange(*order).sortWithinPartitions(*order).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Training sequences of at most 2048 tokens: each piece with its tokens (16-bit
-    ids) and its place."""
+    """Training sequences of at most 2048 tokens, packed from neighbours in the mixture: each
+    piece with its tokens (16-bit ids) and its place."""
     pieces = packing.token_pieces(docs, jobs.word_tokenizer(), jobs.CAPACITY, id_bytes=2)
-    return packing.pack(pieces, jobs.CAPACITY, lot_pieces=10_000)
+    return packing.pack_in_place(pieces, jobs.CAPACITY)
 
 
 STAGES = [
