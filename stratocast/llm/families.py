@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stratocast.llm.shingles import shingle_set
 from stratocast.plans.workspace import materialize
 
 # Shingles in a block, on average: 8 MB. Smaller blocks spread a family over more tasks, but
@@ -70,23 +71,23 @@ def family_blocks(lists: DataFrame, least: Column) -> DataFrame:
             .select("family", "pair.*", "node", "component"))
 
 
-def links_in_blocks(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_in_blocks(blocks: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Links (a, b) that join all components of ``blocks`` that similar documents connect.
-    ``sets`` has each document's (``doc``) sorted shingles as bytes (``members``)."""
-    rows = blocks.join(sets.withColumnRenamed("doc", "node"), "node")
+    ``texts`` has each document's (``doc``) ``text``, compared by shingles of ``words`` words."""
+    rows = blocks.join(texts.withColumnRenamed("doc", "node"), "node")
 
     def compare(block: pa.Table) -> pa.Table:
-        return _compare(block, percent)
+        return _compare(block, words, percent)
 
     return materialize(rows.groupBy("family", "block", "other")
                        .applyInArrow(compare, "a long, b long"), "links")
 
 
-def _compare(rows: pa.Table, percent: int) -> pa.Table:
+def _compare(rows: pa.Table, words: int, percent: int) -> pa.Table:
     """Links between the documents that ask and the others, as few as join their components."""
     node, label = rows["node"].to_numpy(), rows["component"].to_numpy().copy()
     held, asking = (np.flatnonzero(rows[side].to_numpy()) for side in ("held", "asks"))
-    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows["members"]]
+    sets = [shingle_set(text.as_py(), words) for text in rows["text"]]
     links = []
     if len(held) and len(asking):
         lists = Lists([sets[k] for k in held])

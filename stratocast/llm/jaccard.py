@@ -37,6 +37,9 @@ COUNTERS = 1 << 20
 CHUNK = 1 << 14
 # Partial count tables summed in one task.
 FAN_IN = 64
+# Bits of the table of wanted documents (4 MB), which Spark's bitmaps hold in parts.
+ID_BITS = 1 << 25
+PART_BITS = 1 << 15
 # Fewest short lists in which two documents must meet, where their sets are large enough.
 MEETINGS = 3
 # A document meets its partners in one more short list for so many shingles of its own.
@@ -70,7 +73,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     # Then whatever the lists still hold of different components.
     blocks = materialize(family_blocks(_open_lists(shared, component), _least_meetings(F.col("size"), percent)), "blocks")
     if not blocks.isEmpty():
-        found = links_in_blocks(blocks, _sets_of(blocks.select(F.col("node").alias("doc")), rows, words), percent)
+        found = links_in_blocks(blocks, _texts_of(blocks.select(F.col("node").alias("doc")), rows), words, percent)
         component = connected_components(
             component.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found))
     classes = nodes.select("same", "node").join(component, "node", "left") \
@@ -147,33 +150,44 @@ def _shared_lists(nodes: DataFrame) -> DataFrame:
     return postings.join(lists, "shingle")
 
 
-def _whole_sets(texts: DataFrame, words: int) -> DataFrame:
-    """The whole shingle set of each document, as the bytes of sorted 64-bit numbers."""
+def may_hold(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc`` is in ``wanted``, and few others. The ids are looked up in a
+    table of ``ID_BITS`` bits, so that the other texts stay where they are. Only how many others
+    come along depends on the table's size."""
+    slot = F.pmod(F.xxhash64("doc"), F.lit(ID_BITS))
+    parts = (wanted.select((slot + 1).alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).collect())
+    bits = np.zeros((ID_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for part, found in parts:
+        bits[part - 1] = np.frombuffer(found, np.uint8)
+    table = docs.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc"), pa.array([shingle_set(t.as_py(), words).tobytes() for t in batch.column("text")],
-                                               pa.binary())], ["doc", "members"])
+    @F.pandas_udf("boolean")
+    def is_set(slots: pd.Series) -> pd.Series:
+        at = slots.to_numpy()
+        return pd.Series((table.value[at >> 3] >> (at & 7) & 1).astype(bool))
 
-    return texts.mapInArrow(collect, "doc long, members binary")
+    return docs.where(is_set(slot))
 
 
-def _sets_of(wanted: DataFrame, rows: DataFrame, words: int) -> DataFrame:
-    """The stored sets of the documents in ``wanted``; other texts are not read into sets."""
-    texts = rows.join(wanted.distinct(), "doc", "left_semi").dropDuplicates(["doc"])
-    return materialize(_whole_sets(texts, words), "sets")
+def _texts_of(wanted: DataFrame, rows: DataFrame) -> DataFrame:
+    """One text (``text``) for each document (``doc``) in ``wanted``, and for few others."""
+    return may_hold(rows, wanted).groupBy("doc").agg(F.min("text").alias("text"))
 
 
 def _reaching(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    members = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), rows, words)
+    """The pairs (a, b) whose sets reach the similarity. Texts are moved, not their sets, which
+    take several times the room."""
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc")), rows)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = members = None
         for batch in batches:
             keep = []
-            for left, right in zip(batch.column("left"), batch.column("right")):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (left, right))
+            for a, left, right in zip(*(batch.column(c) for c in ("a", "left", "right"))):
+                if a != last:
+                    last, members = a, shingle_set(left.as_py(), words)
+                x, y = members, shingle_set(right.as_py(), words)
                 if len(x) > len(y):
                     x, y = y, x
                 if 100 * len(x) < percent * len(y):
@@ -183,7 +197,7 @@ def _reaching(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Da
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    side = lambda end, name: members.select(F.col("doc").alias(end), F.col("members").alias(name))
+    side = lambda end, name: texts.select(F.col("doc").alias(end), F.col("text").alias(name))
     found = pairs.join(side("b", "right"), "b").join(side("a", "left"), "a")
     return materialize(found.select("a", "b", "left", "right").mapInArrow(probe, "a long, b long"), "links")
 

@@ -59,3 +59,11 @@ def test_block_search_equals_counting():
             want = [k for k, s in enumerate(sets)
                     if 100 * len(np.intersect1d(s, asked)) >= percent * len(np.union1d(s, asked))]
             assert lists.similar(asked, np.ones(len(sets), bool), percent).tolist() == want
+
+
+def test_texts_of_unwanted_documents_stay_behind(spark):
+    docs = spark.range(20_000).selectExpr("if(id % 100 = 7, null, id - 10000) as doc", "'x' as text")
+    wanted = [-10000, -1, 0, 5, 9999]
+    kept = [r.doc for r in jaccard.may_hold(docs, spark.createDataFrame([(k,) for k in wanted * 2], "doc long")).collect()]
+    assert set(wanted) <= set(kept) and len(kept) < 100
+    assert jaccard.may_hold(docs, docs.limit(0)).count() == 0
