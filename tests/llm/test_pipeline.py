@@ -2,6 +2,8 @@
 
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 import corpus_pipeline
 from stratocast.llm import packing
 
@@ -35,3 +37,11 @@ def test_lots_have_sequences_of_their_own(spark):
     pieces = spark.range(0, 500, 1, 2).selectExpr("id", "id % 90 + 1 as length", "'x' as offset")
     packed = packing.pack_in_place(pieces, 100, lot_bytes=1).groupBy("sequence_id").agg({"length": "sum", "id": "count"}).collect()
     assert max(r["sum(length)"] for r in packed) <= 100 and sum(r["count(id)"] for r in packed) == 500
+
+
+def test_texts_reach_python_in_short_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id as doc_id", "'light over the bridge' as text")
+    corpus_pipeline.pack_sequences(spark, docs, "")
+    sizes = docs.mapInArrow(lambda batches: (b.select(["doc_id"]).slice(0, 1).set_column(0, "doc_id", pa.array([b.num_rows])) for b in batches),
+                            "doc_id long").collect()
+    assert sum(r.doc_id for r in sizes) == 3000 and max(r.doc_id for r in sizes) <= 500
