@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stratocast.operators import quality
 from stratocast.plans import anomalies, inputs, live, streams
 from stratocast.plans.workspace import work_path
+from stratocast.sinks.topics import replay
 from stratocast.streaming import drills
 from stratocast.streaming.jobs import read_feeds, run_feeds
 from tests.conftest import data_dir
@@ -60,3 +61,19 @@ def test_lists_survive_a_stop_in_the_middle_of_a_batch(spark, root):
     last = found.where(F.col("batch_id") == found.agg(F.max("batch_id")).first()[0])
     assert ([r.msg_offset for r in last.where("feed = 'readings'").orderBy("rank").collect()]
             == [r.msg_offset for r in live.latest_readings_job(spark, root).orderBy("rank").collect()])
+
+
+@pytest.fixture()
+def single_file(spark, scratch):
+    """A live topic of made-up records in one file, as ``weather_messages`` under the returned folder."""
+    records = spark.range(0, 800, 1, 1).selectExpr(
+        "id as msg_offset", "0 as msg_partition", "timestamp_seconds(id) as msg_time", "'{\"city\": \"Ostrel\"}' as value")
+    records.write.parquet(f"{scratch}/weather_messages.parquet")
+    return scratch
+
+
+def test_replayed_range_has_work_for_every_core(spark, single_file):
+    replay(inputs.live_records(spark, single_file), f"{single_file}/live")
+    topic = spark.read.parquet(f"{single_file}/live")
+    assert len(topic.inputFiles()) == spark.sparkContext.defaultParallelism > 1
+    assert sorted(r.msg_offset for r in topic.collect()) == list(range(800))
