@@ -77,3 +77,9 @@ def test_replayed_range_has_work_for_every_core(spark, single_file):
     topic = spark.read.parquet(f"{single_file}/live")
     assert len(topic.inputFiles()) == spark.sparkContext.defaultParallelism > 1
     assert sorted(r.msg_offset for r in topic.collect()) == list(range(800))
+
+
+def test_restarted_jobs_take_a_range_for_every_core_at_a_time(spark, single_file):
+    topic, files = streams._replayed(spark, single_file, f"{single_file}/work")
+    assert files == spark.sparkContext.defaultParallelism
+    assert len(spark.read.parquet(topic).inputFiles()) == files * streams.REPLAY_RANGES
