@@ -43,8 +43,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Training sequences of at most 2048 tokens, packed from neighbours in the mixture: each
     piece with its tokens (16-bit ids) and its place."""
     short_batches(spark)
-    pieces = packing.token_pieces(docs, jobs.word_tokenizer(), jobs.CAPACITY, id_bytes=2)
-    return packing.pack_in_place(pieces, jobs.CAPACITY)
+    return packing.pack_texts_in_place(docs, jobs.word_tokenizer(), jobs.CAPACITY, id_bytes=2)
 
 
 STAGES = [

@@ -10,7 +10,7 @@ lengths last, and a lot of pieces needs a few thousand searches whatever its siz
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from stratocast.llm.tokens import encoder
 from stratocast.plans.workspace import materialize
 
+Batches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 # Pieces packed together in one task. A lot wastes at most about one sequence.
 LOT_PIECES = 100_000
 # Token bytes a task sends on at once.
@@ -39,8 +41,19 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
     up to 65,536 ids). Only documents longer than
     ``capacity`` are cut. A missing or empty text gives one piece holding ``end_id``;
     repeated rows give repeated pieces; other columns are not read."""
+    rows, columns = _texts(docs, id_col, text_col)
+    return rows.mapInArrow(_cutter(tokenizer, capacity, end_id, id_bytes, id_col), columns)
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, str]:
+    """The ids and texts that are cut into pieces, and the columns of the pieces."""
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text_"))
     id_type = rows.schema[id_col].dataType.simpleString()
+    return rows, f"`{id_col}` {id_type}, piece int, start long, length long, tokens binary"
+
+
+def _cutter(tokenizer: str, capacity: int, end_id: int, id_bytes: int, id_col: str) -> Batches:
+    """Cuts batches of ids and texts into pieces."""
     end = int(end_id).to_bytes(4, "little")
     step = 4 * capacity
 
@@ -71,7 +84,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0
             if out:
                 yield packed(ids, batch.schema.types[0], out)
 
-    return rows.mapInArrow(cut, f"`{id_col}` {id_type}, piece int, start long, length long, tokens binary")
+    return cut
 
 
 def fullest(lengths: np.ndarray, capacity: int) -> Iterator[tuple[list[tuple[int, int]], int]]:
@@ -160,6 +173,11 @@ def pack_in_place(pieces: DataFrame, capacity: int, length_col: str = "length",
     the corpus. Each lot and each partition wastes at most about one sequence."""
     pieces = pieces.drop("sequence_id", "offset")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.mapInArrow(_filler(capacity, length_col, lot_bytes), f"{columns}, sequence_id long, offset long")
+
+
+def _filler(capacity: int, length_col: str, lot_bytes: int) -> Batches:
+    """Packs the pieces of consecutive batches."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 40
@@ -184,7 +202,16 @@ def pack_in_place(pieces: DataFrame, capacity: int, length_col: str = "length",
         if lot:
             yield from placed()
 
-    return pieces.mapInArrow(fill, f"{columns}, sequence_id long, offset long")
+    return fill
+
+
+def pack_texts_in_place(docs: DataFrame, tokenizer: str, capacity: int, end_id: int = 0, id_bytes: int = 4,
+                        id_col: str = "doc_id", text_col: str = "text", lot_bytes: int = LOT_BYTES) -> DataFrame:
+    """``pack_in_place`` of the documents' ``token_pieces``, both in the same Python worker. One after
+    the other they take two workers a task, which stay in memory for the stages that follow."""
+    rows, columns = _texts(docs, id_col, text_col)
+    cut, fill = _cutter(tokenizer, capacity, end_id, id_bytes, id_col), _filler(capacity, "length", lot_bytes)
+    return rows.mapInArrow(lambda batches: fill(cut(batches)), f"{columns}, sequence_id long, offset long")
 
 
 def sequences(packed: DataFrame, tokens_col: str = "tokens") -> DataFrame:

@@ -105,7 +105,7 @@ class Counter:
 
             self.sentencepiece = sentencepiece.SentencePieceProcessor(model_file=path)
             return
-        self.encoder = Encoder(path)
+        self.encoder = encoder(path)  # a worker holds the tokenizer once
         self.whole = dict.fromkeys(whole_tokens(self.encoder), 1) if self.encoder.by_chunk else {}
         self.known = dict(self.whole)
 

@@ -45,3 +45,17 @@ def test_texts_reach_python_in_short_batches(spark):
     sizes = docs.mapInArrow(lambda batches: (b.select(["doc_id"]).slice(0, 1).set_column(0, "doc_id", pa.array([b.num_rows])) for b in batches),
                             "doc_id long").collect()
     assert sum(r.doc_id for r in sizes) == 3000 and max(r.doc_id for r in sizes) <= 500
+
+
+def test_packing_takes_one_python_worker_a_task(spark):
+    docs = spark.range(9).selectExpr("id as doc_id", "'light over the bridge' as text")
+    packed = corpus_pipeline.pack_sequences(spark, docs, "")
+    assert packed._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    pieces = packing.token_pieces(docs, corpus_pipeline.jobs.word_tokenizer(), 2048, id_bytes=2)
+    apart = packing.pack_in_place(pieces, 2048)
+    assert packed.columns == apart.columns and sorted(packed.collect()) == sorted(apart.collect())
+
+
+def test_counting_and_encoding_share_a_tokenizer():
+    path = corpus_pipeline.jobs.word_tokenizer()
+    assert corpus_pipeline.tokens.counter(path).encoder is corpus_pipeline.tokens.encoder(path)
