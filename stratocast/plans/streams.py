@@ -121,10 +121,10 @@ PUBLISH_GRADED_SQL = GRADING_RESTART_SQL
 
 def latest_updates(updates: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The last emitted value of each key of an update-mode sink table (highest
-    batch id), via a partial max aggregate."""
+    batch id; a micro-batch emits a key once). Each column is picked on its own: numbers and times
+    are then aggregated by hash, where whole rows would be sorted twice."""
     rest = [c for c in updates.columns if c not in keys and c != "batch_id"]
-    last = updates.groupBy(*keys).agg(F.max(F.struct("batch_id", *rest)).alias("_u"))
-    return last.select(*keys, *[F.col(f"_u.{c}").alias(c) for c in rest])
+    return updates.groupBy(*keys).agg(*[F.max_by(c, "batch_id").alias(c) for c in rest])
 
 
 def window_stats_restart_job(spark: SparkSession, root: str) -> DataFrame:
